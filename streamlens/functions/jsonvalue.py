@@ -1,9 +1,11 @@
 """Strict JSON documents and lenient field coercion on Spark variants.
 
 ``parse_json`` keeps the first complete value of a text and ignores what
-follows it. A text is one JSON object exactly when wrapping it both as the
-single element of an array and as the value of an object still parses, and
-the array has one element: trailing text breaks one of the two wraps.
+follows it. A text is exactly one JSON value when wrapping it as the single
+element of an array parses to a one-element array, and, if the text contains
+``]``, wrapping it as the value of an object also parses. Text after the first
+value either breaks the array wrap or starts with ``]``, which breaks the
+object wrap; so most payloads are parsed once and none is accepted wrongly.
 Duplicate keys keep their last value when the session sets
 ``spark.sql.variant.allowDuplicateKeys``.
 """
@@ -20,16 +22,19 @@ def single_json_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value (with
     surrounding white space), else SQL null."""
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    obj = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     first = F.try_variant_get(arr, "$[0]", "variant")
     second = F.try_variant_get(arr, "$[1]", "variant")
-    return F.when(obj.isNotNull() & second.isNull(), first)
+    closes_early = F.when(text.contains("]"),
+                          F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNull())
+    return F.when(second.isNull() & ~F.coalesce(closes_early, F.lit(False)), first)
 
 
 def single_json_object(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one JSON object, else null."""
+    """The variant of ``text`` when it is exactly one JSON object, else null.
+    Once the text is known to hold one JSON value, its first character
+    after white space tells whether that value is an object."""
     v = single_json_value(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), v)
 
 
 def field(obj: Column, name: str) -> Column:
@@ -43,14 +48,14 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def lenient_long(v: Column) -> Column:
+def lenient_long(v: Column, k: Column | None = None) -> Column:
     """Coerce a present variant to a 64-bit integer the way Python's ``int``
     does for JSON values: integers as they are, finite fractions and
     exponents truncated toward zero, booleans as 1 and 0, and strings of
     decimal digits (sign, white space, single underscores) as their value.
     JSON null, other strings, arrays, objects, non-finite and out-of-range
-    numbers give null."""
-    k = kind(v)
+    numbers give null. ``k`` is ``kind(v)`` when already computed."""
+    k = kind(v) if k is None else k
     dbl = F.try_variant_get(v, "$", "double")
     return (F.when((k == "BIGINT") | k.startswith("DECIMAL"), F.try_variant_get(v, "$", "bigint"))
             .when(k == "DOUBLE", F.when(~F.isnan(dbl) & (F.abs(dbl) != F.lit(float("inf"))),
@@ -60,11 +65,13 @@ def lenient_long(v: Column) -> Column:
 
 
 def lenient_long_fault(v: Column, name: str, low: int | None = None,
-                       high: int | None = None) -> Column:
+                       high: int | None = None, k: Column | None = None,
+                       value: Column | None = None) -> Column:
     """Why ``lenient_long`` rejects a present field, or null when it accepts.
-    ``low`` and ``high`` bound the accepted value."""
-    k = kind(v)
-    value = lenient_long(v)
+    ``low`` and ``high`` bound the accepted value; ``k`` and ``value`` are
+    the field's kind and coerced value when already computed."""
+    k = kind(v) if k is None else k
+    value = lenient_long(v, k) if value is None else value
     in_range = F.lit(True)
     if low is not None:
         in_range = in_range & (value >= F.lit(low))
@@ -76,13 +83,14 @@ def lenient_long_fault(v: Column, name: str, low: int | None = None,
             .when(~in_range, F.concat(F.lit(f"{name} out of range: "), value.cast("string"))))
 
 
-def lenient_string_fault(v: Column, name: str) -> Column:
+def lenient_string_fault(v: Column, name: str, k: Column | None = None) -> Column:
     """Why a present field is not a string or null, or null when it is."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.when((k != "STRING") & (k != "VOID"),
                   F.concat(F.lit(f"{name} is not a string: "), F.to_json(v)))
 
 
-def lenient_string(v: Column) -> Column:
+def lenient_string(v: Column, k: Column | None = None) -> Column:
     """A string field's text; null for JSON null and other types."""
-    return F.when(kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    k = kind(v) if k is None else k
+    return F.when(k == "STRING", F.try_variant_get(v, "$", "string"))

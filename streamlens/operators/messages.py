@@ -52,18 +52,23 @@ def _lenient_columns(df: DataFrame, clock: Column, value: str, keep: list) -> Da
     staged = staged.select("*", jv.field(F.col("_obj"), "region").alias("_r"),
                            jv.field(F.col("_obj"), "amount").alias("_a"),
                            jv.field(F.col("_obj"), "event_time").alias("_e"))
+    staged = staged.select("*", jv.kind(F.col("_r")).alias("_rk"), jv.kind(F.col("_a")).alias("_ak"),
+                           jv.kind(F.col("_e")).alias("_ek"))
     r, a, e = F.col("_r"), F.col("_a"), F.col("_e")
+    rk, ak, ek = F.col("_rk"), F.col("_ak"), F.col("_ek")
+    staged = staged.select("*", jv.lenient_long(a, ak).alias("_av"), jv.lenient_long(e, ek).alias("_ev"))
+    av, ev = F.col("_av"), F.col("_ev")
     error = F.coalesce(
         F.when(F.col("_null"), F.lit("payload is null")),
         F.when(F.col("_obj").isNull(), F.lit("payload is not a single JSON object")),
-        F.when(r.isNotNull(), jv.lenient_string_fault(r, "region")),
-        F.when(a.isNotNull(), jv.lenient_long_fault(a, "amount", INT_MIN, INT_MAX)),
-        F.when(e.isNotNull(), jv.lenient_long_fault(e, "event_time")))
+        F.when(r.isNotNull(), jv.lenient_string_fault(r, "region", rk)),
+        F.when(a.isNotNull(), jv.lenient_long_fault(a, "amount", INT_MIN, INT_MAX, ak, av)),
+        F.when(e.isNotNull(), jv.lenient_long_fault(e, "event_time", k=ek, value=ev)))
     return staged.select(
         *keep, "payload",
-        F.when(r.isNotNull(), jv.lenient_string(r)).alias("region"),
-        F.when(a.isNull(), F.lit(0)).otherwise(jv.lenient_long(a)).try_cast("int").alias("amount"),
-        F.when(e.isNull(), F.col("_clock")).otherwise(jv.lenient_long(e)).alias("event_time"),
+        F.when(r.isNotNull(), jv.lenient_string(r, rk)).alias("region"),
+        F.when(a.isNull(), F.lit(0)).otherwise(av).try_cast("int").alias("amount"),
+        F.when(e.isNull(), F.col("_clock")).otherwise(ev).alias("event_time"),
         error.alias("error"))
 
 
