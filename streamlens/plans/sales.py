@@ -53,6 +53,19 @@ def quarantine_malformed_sales(spark: SparkSession, folder: str) -> DataFrame:
     return msg.rejected(_lenient(spark, folder, COORDS), COORDS)
 
 
+def quarantine_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payloads per reason and partition, with the offset range seen.
+
+    The reason is the error text up to its first colon, so values quoted in
+    the message do not split the groups.
+    """
+    bad = quarantine_malformed_sales(spark, folder)
+    reason = F.regexp_extract(F.col("error"), r"^[^:]*", 0)
+    return bad.groupBy("topic", "partition", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))
+
+
 def large_sale_filter(spark: SparkSession, folder: str, threshold: int = 150) -> DataFrame:
     """Typed sales with amount strictly above ``threshold``."""
     return msg.filter_amount(parse_sale_typed(spark, folder), threshold)
