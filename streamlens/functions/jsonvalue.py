@@ -6,18 +6,41 @@ element of an array parses to a one-element array, and, if the text contains
 ``]``, wrapping it as the value of an object also parses. Text after the first
 value either breaks the array wrap or starts with ``]``, which breaks the
 object wrap; so most payloads are parsed once and none is accepted wrongly.
-Duplicate keys keep their last value when the session sets
-``spark.sql.variant.allowDuplicateKeys``.
+Duplicate keys keep their last value: expressions built inside
+``last_duplicate_wins`` read the setting when the DataFrame is built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import contextlib
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .numbers import text_to_long
 
 
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextlib.contextmanager
+def last_duplicate_wins(spark: SparkSession):
+    """Build variant parses in which a repeated key keeps its last value.
+
+    The setting is captured when a DataFrame is analysed, so it is switched
+    on only while the parsing DataFrame is built and then restored.
+    """
+    before = spark.conf.get(DUPLICATE_KEYS, None)
+    spark.conf.set(DUPLICATE_KEYS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(DUPLICATE_KEYS)
+        else:
+            spark.conf.set(DUPLICATE_KEYS, before)
+
+
 def single_json_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value (with
     surrounding white space), else SQL null."""

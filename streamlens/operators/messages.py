@@ -48,7 +48,8 @@ def _lenient_columns(df: DataFrame, clock: Column, value: str, keep: list) -> Da
     accepted). Built in stages so each payload is parsed once."""
     staged = df.select(*keep, F.col(value).isNull().alias("_null"),
                        utf8_text(F.col(value)).alias("payload"), clock.alias("_clock"))
-    staged = staged.select("*", jv.single_json_object(F.col("payload")).alias("_obj"))
+    with jv.last_duplicate_wins(df.sparkSession):
+        staged = staged.select("*", jv.single_json_object(F.col("payload")).alias("_obj"))
     staged = staged.select("*", jv.field(F.col("_obj"), "region").alias("_r"),
                            jv.field(F.col("_obj"), "amount").alias("_a"),
                            jv.field(F.col("_obj"), "event_time").alias("_e"))

@@ -34,7 +34,8 @@ def flatten_progress(lines: DataFrame) -> DataFrame:
     repeated anywhere are kept once per (runId, batchId), choosing the first
     occurrence by file and line; other lines once per (file, exact text).
     """
-    staged = lines.select("log_file", "line_no", "line", jv.single_json_object(F.col("line")).alias("_v"))
+    with jv.last_duplicate_wins(lines.sparkSession):
+        staged = lines.select("log_file", "line_no", "line", jv.single_json_object(F.col("line")).alias("_v"))
     v = F.col("_v")
     run_id = _get(v, "$.runId", "string")
     full = run_id.isNotNull() & jv.field(v, "durationMs").isNotNull()

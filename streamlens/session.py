@@ -8,14 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings the jobs rely on: UTC display, AQE, and duplicate JSON keys
-# resolved to their last value when payloads are parsed into variants.
+# Defaults of sessions the library builds: UTC display and adaptive execution.
+# Jobs do not depend on them; they also run in a caller's own session.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
