@@ -17,9 +17,13 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+# Largest epoch-millisecond magnitude whose timestamp fits in microseconds.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+
+
 def ms_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds as a timestamp; null beyond the timestamp range."""
+    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def window_floor(ms: Column, length_ms: int) -> Column:

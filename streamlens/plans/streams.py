@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import latency as lat
 from ..operators import messages as msg
+from ..functions.timecols import ms_timestamp
 from ..session import fresh_dir
 from ..sources.tables import table_path
 from ..streaming import replay, sinks
@@ -209,7 +210,7 @@ def event_time_watermark_counts(spark: SparkSession, folder: str, delay: str = "
     disorder, in append mode; rows behind the watermark are dropped."""
     work = fresh_dir(spark, "event-time-counts")
     rows = msg.parse_lenient(sales_stream(spark, folder, work, rows_per_batch), keep=())
-    rows = rows.withColumn("event_ts", F.timestamp_millis("event_time"))
+    rows = rows.withColumn("event_ts", ms_timestamp(F.col("event_time")))
     counts = swin.counts_stream(rows, (), "event_ts", 5, delay)
     sinks.run_to_end(sinks.file_sink(counts, "parquet", f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")

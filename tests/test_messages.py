@@ -158,3 +158,21 @@ def test_encode_round_trips_through_typed_parse(spark):
     enc = msg.encode_json(df)
     back = msg.parse_typed(enc.select("value"), keep=()).collect()
     assert sorted(map(tuple, back), key=str) == sorted([(None, a, r, e) for r, a, e in rows], key=str)
+
+
+def test_extreme_event_times_do_not_fail_window_jobs(spark):
+    # Made-up payloads at the edges of the BIGINT range.
+    from streamlens.operators import latency as lat
+    from streamlens.operators import windows as win
+    df = messages(spark, ['{"region":"n","event_time":9223372036854775807}',
+                          '{"region":"n","event_time":-4000000000000000000}',
+                          '{"region":"n","event_time":-4000000000000000000}',
+                          '{"region":"n","event_time":-4000000000000000000}',
+                          '{"region":"n","event_time":1762246800000}'])
+    rows = msg.parse_lenient(df, keep=("read_at",))
+    assert win.window_counts(rows, ("region",), "event_time", 5, clock_is_ms=True).count() == 3
+    stats = win.exact_latency(lat.clamped_latency(lat.stamp_processing_time(rows, "read_at")))
+    row = stats.first()
+    # The latency sum exceeds BIGINT; it is kept exactly as a decimal.
+    assert row.records == 5 and row.avg_latency_ms == 3 * 4_000_001_762_246_800_000 / 5
+    assert row.p99_ms == 4_000_001_762_246_800_000
