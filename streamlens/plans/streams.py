@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import latency as lat
 from ..operators import messages as msg
+from ..functions.numbers import text_to_double
+from ..functions.text import utf8_text
 from ..functions.timecols import ms_timestamp
 from ..session import fresh_dir
 from ..sources.tables import table_path
@@ -303,3 +305,19 @@ def pair_window_sum(spark: SparkSession, folder: str, length_s: int = 5,
     name = _name("pair_sums")
     sinks.run_to_end(sinks.memory_sink(sums, name, f"{work}/checkpoint"))
     return spark.table(name)
+
+
+# Sensor topic ----------------------------------------------------------------------
+
+def sensor_window_mean_stream(spark: SparkSession, folder: str, length_s: int = 10,
+                              rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Replay the sensor topic from its earliest record and emit, per closed
+    read-time window, the count and mean of the bare-number messages."""
+    work = fresh_dir(spark, "sensor-mean")
+    table = spark.read.schema(schemas.MESSAGE).parquet(table_path(folder, "sensor_messages"))
+    stream = staged_stream(spark, table, f"{work}/source", schemas.MESSAGE, "read_at", rows_per_batch)
+    numbers = stream.filter(F.col("topic") == "sensor_topic").select(
+        "read_at", text_to_double(utf8_text(F.col("value"))).alias("number"))
+    means = swin.numeric_mean_stream(numbers, "read_at", "number", length_s)
+    sinks.run_to_end(sinks.file_sink(means, "parquet", f"{work}/means", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/means")

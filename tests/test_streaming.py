@@ -106,3 +106,15 @@ def test_continuous_trigger_computes_record_latency(spark):
     rows = spark.table(name).collect()
     assert len(rows) >= 20
     assert all(r.latency_ms == 5 and r.event_time + r.latency_ms == r.processing_time for r in rows)
+
+
+def test_sensor_stream_emits_the_closed_batch_windows(spark, sf001):
+    from streamlens.plans import sensors
+    got = streams.sensor_window_mean_stream(spark, sf001, rows_per_batch=400)
+    last = spark.read.parquet(f"{sf001}/sensor_messages.parquet").agg(F.max("read_at")).first()[0]
+    batch = sensors.sensor_window_mean(spark, sf001).filter(F.col("window_end") <= F.lit(last))
+    # Means of doubles may differ in the last bits with summation order.
+    import pytest
+    g, b = key(got.collect()), key(batch.collect())
+    assert [r[:4] for r in g] == [r[:4] for r in b]
+    assert [r[4] for r in g] == pytest.approx([r[4] for r in b], rel=1e-12, nan_ok=True)
