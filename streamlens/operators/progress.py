@@ -35,7 +35,8 @@ def flatten_progress(lines: DataFrame) -> DataFrame:
     occurrence by file and line; other lines once per (file, exact text).
     """
     with jv.last_duplicate_wins(lines.sparkSession):
-        staged = lines.select("log_file", "line_no", "line", jv.single_json_object(F.col("line")).alias("_v"))
+        staged = evaluate_once(lines.select("log_file", "line_no", "line",
+                                            jv.single_json_object(F.col("line")).alias("_v")))
     v = F.col("_v")
     run_id = _get(v, "$.runId", "string")
     full = run_id.isNotNull() & jv.field(v, "durationMs").isNotNull()
@@ -55,7 +56,6 @@ def flatten_progress(lines: DataFrame) -> DataFrame:
          .otherwise(_get(v, "$.schedulerDelayMs", "bigint")).alias("schedulerDelayMs"),
         F.when(full, add).otherwise(_get(v, "$.processingDelayMs", "bigint")).alias("processingDelayMs"),
         F.when(full, trig).otherwise(_get(v, "$.totalDurationMs", "bigint")).alias("totalDurationMs"))
-    flat = evaluate_once(flat)
     # Full reports: key (runId, batchId); other lines: key (file, text).
     key_a = F.when(F.col("_full"), F.col("run_id")).otherwise(F.col("log_file"))
     key_b = F.when(F.col("_full"), F.col("batchId").cast("string")).otherwise(F.col("line"))
