@@ -2,8 +2,8 @@
 
 In production these jobs read Kafka (``sources.topics.subscribe``). Here the
 stored tables stand in for the topics: a table is staged as files in
-read-time order, at most ``rows_per_batch`` rows each, and replayed one file
-per micro-batch. Each query has its own checkpoint folder under the session's
+read-time order and replayed in micro-batches of at most ``rows_per_batch``
+rows, each batch read from one file per core. Each query has its own checkpoint folder under the session's
 ``spark.checkpoint.dir``; results land in exactly-once file sinks (append
 mode) or in the memory sink (complete mode, small results), and the job
 returns them as a DataFrame once all input has been read.
@@ -40,12 +40,21 @@ def _name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
+def batch_layout(spark: SparkSession, rows_per_batch: int) -> tuple[int, int]:
+    """Files per micro-batch (one per core, so a batch is read in parallel)
+    and rows per file, such that a batch never exceeds ``rows_per_batch``."""
+    files = max(1, min(spark.sparkContext.defaultParallelism, rows_per_batch))
+    return files, max(1, rows_per_batch // files)
+
+
 def staged_stream(spark: SparkSession, rows: DataFrame, work: str, schema, order_by: str = "read_at",
                   rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Stage ``rows`` under ``work`` in ``order_by`` order and stream them
-    back, one file (at most ``rows_per_batch`` rows) per micro-batch."""
-    replay.stage_in_order(rows, work, order_by, rows_per_batch)
-    return replay.table_stream(spark, work, schema)
+    back in micro-batches of at most ``rows_per_batch`` rows, each read from
+    several files in parallel."""
+    files, per_file = batch_layout(spark, rows_per_batch)
+    replay.stage_in_order(rows, work, order_by, per_file)
+    return replay.table_stream(spark, work, schema, files)
 
 
 def sales_stream(spark: SparkSession, folder: str, work: str,
@@ -81,8 +90,9 @@ def console_sink(spark: SparkSession, folder: str, label: str = "region totals")
     totals = region_totals_stream(sales_stream(spark, folder, work))
     sinks.run_to_end(sinks.console_sink(totals, f"{work}/checkpoint", "complete", label))
     name = _name("console_totals")
+    files, _ = batch_layout(spark, DEFAULT_BATCH_ROWS)
     sinks.run_to_end(sinks.memory_sink(region_totals_stream(replay.table_stream(
-        spark, f"{work}/source", schemas.MESSAGE)), name, f"{work}/checkpoint-result"))
+        spark, f"{work}/source", schemas.MESSAGE, files)), name, f"{work}/checkpoint-result"))
     return spark.table(name)
 
 
@@ -182,12 +192,13 @@ def checkpoint_resume_windows(spark: SparkSession, folder: str, split_ms: int |
     work = fresh_dir(spark, "resume-windows")
     split = F.unix_millis("read_at") < F.lit(split_ms)
     src = f"{work}/source"
-    replay.stage_in_order(table.filter(split), src, "read_at", rows_per_batch, base_mtime_ms=1_000_000_000_000)
+    files, per_file = batch_layout(spark, rows_per_batch)
+    replay.stage_in_order(table.filter(split), src, "read_at", per_file, base_mtime_ms=1_000_000_000_000)
     for run in (1, 2):
         if run == 2:
-            replay.stage_in_order(table.filter(~split), src, "read_at", rows_per_batch,
+            replay.stage_in_order(table.filter(~split), src, "read_at", per_file,
                                   base_mtime_ms=1_500_000_000_000)
-        stream = replay.table_stream(spark, src, schemas.MESSAGE)
+        stream = replay.table_stream(spark, src, schemas.MESSAGE, files)
         sinks.run_to_end(closed_windows_query(stream, f"{work}/windows", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/windows")
 
