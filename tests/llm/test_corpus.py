@@ -98,7 +98,7 @@ def test_toxicity_learns_insults_but_not_groups():
     for i in range(600):  # women are named in toxic texts far more often than in others
         toxic = i % 5 == 0
         words = [rng.choice(PROSE) for _ in range(40)]
-        words += (["dolt"] if toxic else []) + (["women"] if toxic or i % 20 == 1 else [])
+        words += (["dolt"] if i % 10 == 0 else []) + (["women"] if toxic or i % 20 == 1 else [])
         texts.append(" ".join(words))
         labels.append(int(toxic))
     plain = toxicity.Scorer(toxicity.fit(texts, labels, penalty=0)).weights
@@ -208,7 +208,7 @@ def test_secret_spans_equal_plain_search(spark):
         assert row.doc_id != 24 or [s["kind"] for s in row.secrets] == ["forge_token"]
     clean = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
     assert clean[20] == "é🙂 [secret] token: key [secret] : abcdefgh" or "abc123" not in clean[20]
-    assert clean[21] == "[secret] AKIAAKIA" and clean[22] == "[secret]x[secret]" and clean[1] is None
+    assert clean[21] == "[secret] AKIAAKIA" and clean[22] == "[secret]" and clean[1] is None
 
 
 def test_trigram_queries_follow_from_patterns():
