@@ -32,7 +32,7 @@ from ..sources.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # From this character on, Unicode versions differ on what is a letter or number.
 VERSIONED = regex.compile("[՘-\U0010ffff]")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000  # in each of two generations, so that frequent words stay
 CACHED_ARCS = 2_000_000
 
 
@@ -87,13 +87,17 @@ class Encoder(dict):
     def __init__(self, automaton: MergeAutomaton):
         super().__init__()
         self.automaton = automaton
+        self.older: dict[str, bytes] = {}
         self.arcs: dict[int, bool] = {}
         special = sorted(automaton.specials, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.walk(word.encode())).tobytes()
+        packed = self.older.get(word)
+        if packed is None:
+            packed = array("i", self.walk(word.encode())).tobytes()
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = packed
