@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .text import ascii_digits, strip_space
 
-_DIGITS = r"\d(?:_?\d)*"
+# Possessive, so that the length of a number doesn't deepen the matcher's stack.
+_DIGITS = r"\d++(?:_\d++)*+"
 DECIMAL_PATTERN = (rf"(?U)^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})"
                    rf"(?:[eE][+-]?{_DIGITS})?$")
 SPECIAL_PATTERN = r"(?i)^[+-]?(?:inf|infinity|nan)$"

@@ -23,12 +23,13 @@ MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 def ms_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; null beyond the timestamp range."""
-    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def window_floor(ms: Column, length_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``length_ms`` holding ``ms``."""
-    return ms - F.pmod(ms, F.lit(length_ms))
+    """Start of the epoch-aligned window of ``length_ms`` holding ``ms``; null if it
+    lies below the smallest BIGINT."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(length_ms)))
 
 
 def utc_text(ms: Column, fmt: str = UTC_SECONDS) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions import jsonvalue as jv
 from .once import evaluate_once
 from .percentiles import lower_rank_percentiles
-from .reports import mean_of_doubles
 
 NINE_FIELDS = ["timestamp", "batchId", "numInputRows", "inputRowsPerSecond", "processedRowsPerSecond",
                "batchDurationMs", "schedulerDelayMs", "processingDelayMs", "totalDurationMs"]
@@ -72,8 +71,8 @@ def rate_summary(flat: DataFrame) -> DataFrame:
     keys = ["log_file", "run_id"]
     base = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("batches"), F.sum("numInputRows").alias("total_rows"),
-        mean_of_doubles("inputRowsPerSecond").alias("mean_input_rate"),
-        mean_of_doubles("processedRowsPerSecond").alias("mean_processed_rate"),
+        F.avg("inputRowsPerSecond").alias("mean_input_rate"),
+        F.avg("processedRowsPerSecond").alias("mean_processed_rate"),
         F.max("processedRowsPerSecond").alias("max_processed_rate"))
     median = lower_rank_percentiles(rows, keys, "processedRowsPerSecond", (50,),
                                     ["median_processed_rate"], count_name="_n", sum_name=None)

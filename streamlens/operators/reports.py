@@ -14,22 +14,15 @@ from pyspark.sql import functions as F
 from ..functions.timecols import epoch_ms
 
 
-def mean_of_doubles(col: str) -> F.Column:
-    """Mean of doubles summed as decimals, so it does not depend on row order;
-    null when there are no values."""
-    exact = F.col(col).try_cast("decimal(38,8)")
-    return F.try_divide(F.sum(exact).cast("double"), F.count(exact))
-
-
 def window_rollup(stats: DataFrame, length_s: int = 5) -> DataFrame:
     """Per log file and window start: summed records, unweighted means of
     the average and percentiles, and throughput. Nothing is de-duplicated."""
     agg = stats.groupBy("log_file", "window_start").agg(
         F.sum("records").alias("records"),
-        mean_of_doubles("avg_latency_ms").alias("avg_latency"),
-        (F.sum("p50_ms") / F.count("p50_ms")).alias("p50"),
-        (F.sum("p95_ms") / F.count("p95_ms")).alias("p95"),
-        (F.sum("p99_ms") / F.count("p99_ms")).alias("p99"))
+        F.avg("avg_latency_ms").alias("avg_latency"),
+        F.avg("p50_ms").alias("p50"),
+        F.avg("p95_ms").alias("p95"),
+        F.avg("p99_ms").alias("p99"))
     return agg.withColumn("throughput", F.col("records") / F.lit(float(length_s)))
 
 
@@ -63,7 +56,7 @@ def run_summary(rollup: DataFrame, length_s: int = 5) -> DataFrame:
     agg = rollup.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("windows"), F.sum("records").alias("records"),
         span.alias("span_s"), F.max("throughput").alias("peak_throughput"),
-        mean_of_doubles("avg_latency").alias("mean_avg_latency"))
+        F.avg("avg_latency").alias("mean_avg_latency"))
     return agg.select("log_file", "windows", "records", "span_s",
                       (F.col("records") / F.col("span_s")).alias("mean_throughput"),
                       "peak_throughput", "mean_avg_latency")

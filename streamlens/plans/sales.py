@@ -18,15 +18,15 @@ from ..functions.timecols import epoch_ms
 from ..operators import latency as lat
 from ..operators import messages as msg
 from ..operators import windows as win
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 SALES = "sale_messages"
 COORDS = ("topic", "partition", "offset")
 
 
 def sale_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored sales topic, spread over the cluster's cores for parsing."""
-    return spread(read_table(spark, folder, SALES))
+    """The stored sales topic."""
+    return read_table(spark, folder, SALES)
 
 
 def decode_messages(spark: SparkSession, folder: str, table: str = SALES) -> DataFrame:

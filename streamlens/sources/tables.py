@@ -25,17 +25,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Payload parsing is CPU-bound; a table stored as one or two large row
-    groups would otherwise parse on one or two cores. A scan that already
-    has enough splits, as any large table does, is left untouched, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

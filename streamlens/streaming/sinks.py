@@ -8,6 +8,7 @@ driver and suits small results only.
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql import DataFrame
@@ -92,7 +93,12 @@ def await_progress(query, poll_s: float = 0.2, stop_when_idle: bool = False, dea
             seen[(p.get("runId"), p.get("batchId"), p.get("timestamp"))] = p
 
     if stop_when_idle:
-        query.processAllAvailable()
+        # Spark keeps only the latest reports, so they are read while the query works.
+        work = threading.Thread(target=query.processAllAvailable, daemon=True)
+        work.start()
+        while work.is_alive():
+            collect()
+            work.join(poll_s)
         collect()
         query.stop()
     else:
