@@ -17,23 +17,35 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
-# The pre-tokenizer's split into words, as byte-level BPE vocabularies define it.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # From this character on, Unicode versions differ on what is a letter or number.
-VERSIONED = regex.compile("[՘-\U0010ffff]")
+VERSIONED = 0x558
+LATER = re.compile(f"[{chr(VERSIONED)}-\U0010ffff]")
+
+
+def _members(category: str) -> str:
+    """The characters of a Unicode category before ``VERSIONED``, for use in a set."""
+    return "".join(c for c in map(chr, range(VERSIONED)) if unicodedata.category(c).startswith(category))
+
+
+LETTER, NUMBER, SPACE = _members("L"), _members("N"), "\t-\r \x85\xa0"
+# The pre-tokenizer's split into words, as byte-level BPE vocabularies define it.
+WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
+                   f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 CACHED_WORDS = 500_000  # in each of two generations, so that frequent words stay
 CACHED_ARCS = 2_000_000
+SHORT = (3, 2, 1)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,10 +61,12 @@ class MergeAutomaton:
     def __init__(self, vocab: dict[bytes, int], merges: list[tuple[bytes, bytes]],
                  specials: dict[str, int] | None = None):
         self.vocab, self.specials = vocab, specials or {}
-        # The longest token by its first two bytes, or by its only one.
-        self.reach: dict[bytes, int] = {}
+        # Lengths of tokens by their first four bytes, longest first; shorter tokens follow.
+        sizes: dict[bytes, set[int]] = {}
         for token in vocab:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+            if len(token) > 3:
+                sizes.setdefault(token[:4], set()).add(len(token))
+        self.sizes = {start: (*sorted(found, reverse=True), *SHORT) for start, found in sizes.items()}
         self.gadgets: dict[int, tuple[int, int, int]] = {}
         self.removed: dict[tuple[int, int], int] = {}
         for number, (u, v) in enumerate(merges):
@@ -90,7 +104,7 @@ class Encoder(dict):
         self.older: dict[str, bytes] = {}
         self.arcs: dict[int, bool] = {}
         special = sorted(automaton.specials, key=len, reverse=True)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def __missing__(self, word: str) -> bytes:
         packed = self.older.get(word)
@@ -107,38 +121,37 @@ class Encoder(dict):
         """The path that spells ``word``: longest arcs first, stepping back from
         dead ends. A position left once never needs a second visit, as only one
         path reaches it."""
-        vocab, reach, arcs, has_arc = self.automaton.vocab, self.automaton.reach, self.arcs, self.automaton.has_arc
+        token_of, sizes, arcs = self.automaton.vocab.get, self.automaton.sizes.get, self.arcs
         if len(arcs) > CACHED_ARCS:
             arcs.clear()
         path: list[int] = []
-        ends = [0]
+        starts: list[int] = []
         dead: set[int] = set()
-        at, length = 0, min(len(word), reach.get(word[:2], 1))
-        while at < len(word):
-            while length:
-                token = vocab.get(word[at:at + length])
-                if token is not None and at + length not in dead:
-                    if not path:
-                        break
+        at, size = 0, len(word)
+        options = [iter(sizes(word[:4], SHORT))]
+        while at < size:
+            for length in options[-1]:
+                end = at + length
+                if end > size or end in dead or (token := token_of(word[at:end])) is None:
+                    continue
+                if path:
                     pair = path[-1] << 32 | token
-                    follows = arcs.get(pair)
-                    if follows is None:
-                        follows = arcs[pair] = has_arc(path[-1], token)
-                    if follows:
-                        break
-                length -= 1
-            if length:
+                    if (follows := arcs.get(pair)) is None:
+                        follows = arcs[pair] = self.automaton.has_arc(path[-1], token)
+                    if not follows:
+                        continue
                 path.append(token)
-                at += length
-                ends.append(at)
-                length = min(len(word) - at, reach.get(word[at:at + 2], 1))
+                starts.append(at)
+                options.append(iter(sizes(word[end:end + 4], SHORT)))
+                at = end
+                break
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks single bytes")
                 dead.add(at)
+                options.pop()
                 path.pop()
-                ends.pop()
-                length, at = at - ends[-1] - 1, ends[-1]
+                at = starts.pop()
         return path
 
     def encode(self, text: str) -> bytes:
@@ -151,7 +164,7 @@ class Encoder(dict):
 
 
 def split_words(text: str) -> list[str]:
-    if not VERSIONED.search(text):
+    if text.isascii() or not LATER.search(text):
         return WORDS.findall(text)
     return [text[a:b] for _, (a, b) in _pre_tokenizer().pre_tokenize_str(text)]
 
