@@ -96,7 +96,9 @@ def parse_lenient(df: DataFrame, clock: str = "read_at", value: str = "value",
 
 def accepted(rows: DataFrame, keep: tuple = tuple(MESSAGE_ID)) -> DataFrame:
     """The accepted side of ``lenient_with_errors``."""
-    return evaluate_once(rows).filter(F.col("error").isNull()).select(*keep, "region", "amount", "event_time")
+    fields = [*keep, "region", "amount", "event_time"]
+    judged = rows.select(*fields, F.col("error").isNull().alias("_accepted"))
+    return evaluate_once(judged).filter("_accepted").select(*fields)
 
 
 def rejected(rows: DataFrame, keep: tuple = tuple(MESSAGE_ID)) -> DataFrame:

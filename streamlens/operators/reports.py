@@ -8,10 +8,11 @@ figures run the exact window latency job with no key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch_ms
+from .percentiles import lower_rank_percentiles
 
 
 def window_rollup(stats: DataFrame, length_s: int = 5) -> DataFrame:
@@ -60,3 +61,30 @@ def run_summary(rollup: DataFrame, length_s: int = 5) -> DataFrame:
     return agg.select("log_file", "windows", "records", "span_s",
                       (F.col("records") / F.col("span_s")).alias("mean_throughput"),
                       "peak_throughput", "mean_avg_latency")
+
+
+def with_phase(rollup: DataFrame, limit_ms: float = 1000) -> DataFrame:
+    """The roll-up with each window's ``phase``: a run is ``catching_up`` until its first
+    window with an average latency of ``limit_ms`` or less, and ``steady`` from there on."""
+    settled = F.min(F.when(F.col("avg_latency") <= limit_ms, F.col("window_start"))).over(Window.partitionBy("log_file"))
+    return rollup.withColumn("phase", F.when(F.col("window_start") >= settled, "steady").otherwise("catching_up"))
+
+
+def phase_report(rollup: DataFrame, limit_ms: float = 1000, length_s: int = 5) -> DataFrame:
+    """Per run and phase: its time, windows and records, and plain means over its windows."""
+    return with_phase(rollup, limit_ms).groupBy("log_file", "phase").agg(
+        F.min("window_start").alias("phase_start"),
+        F.timestamp_add("SECOND", F.lit(length_s), F.max("window_start")).alias("phase_end"),
+        F.count(F.lit(1)).alias("windows"), F.sum("records").alias("records"),
+        F.avg("throughput").alias("mean_throughput"), F.max("throughput").alias("peak_throughput"),
+        *(F.avg(name).alias(name) for name in ("avg_latency", "p50", "p95", "p99")))
+
+
+def rate_comparison(samples: DataFrame) -> DataFrame:
+    """Per ``system``: samples, records, and the mean, lower median and extremes of ``rate``."""
+    figures = samples.groupBy("system").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("records").alias("records"), F.avg("rate").alias("mean_rate"),
+        F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
+    median = lower_rank_percentiles(samples, ["system"], "rate", (50,), ["median_rate"], "_n", None)
+    return figures.join(median, "system").select(
+        "system", "samples", "records", "mean_rate", "median_rate", "min_rate", "max_rate")

@@ -76,3 +76,10 @@ def topic_subscribe(spark: SparkSession, folder: str, topic: str = "sales",
                     starting_offsets="earliest", group: str | None = None) -> DataFrame:
     """One topic's records from the stored log, once per offset."""
     return topics.stored_topic(stored_topic_log(spark, folder), topic, starting_offsets, group)
+
+
+def sensor_feed_roundtrip(spark: SparkSession, folder: str, seed: int = 7, rows_per_second: float = 2.0) -> DataFrame:
+    """The seeded sensor feed as message values, with the fields parsed back from them."""
+    rows = msg.encode_json(generate_sensor_readings(spark, folder, seed, rows_per_second),
+                           ("sensor_id", "temperature", "humidity", "timestamp"))
+    return msg.parse_sensor(rows.select("seq", "value"), keep=("seq", "value"))

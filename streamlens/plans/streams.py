@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,33 +116,33 @@ def keyed_latency_frames(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.select(*WINDOW_COLUMNS, "line"), bad
 
 
-def _output_folder(spark: SparkSession, base: str) -> str:
-    """A new ``latency_output/yyyyMMdd_HHmmss`` folder named after the run's start."""
-    while True:
-        stamp = time.strftime("%Y%m%d_%H%M%S", time.gmtime())
-        path = f"{base}/latency_output/{stamp}"
-        if not replay._exists(spark, path):
-            return path
-        time.sleep(1.0)
+def _output_folder(spark: SparkSession, work: str) -> str:
+    """The job's ``latency_output/yyyyMMdd_HHmmss`` folder: the one that an earlier run
+    with this work folder began, as the text sink's checkpoint belongs to it, else a
+    new one named after the start."""
+    base = f"{work}/latency_output"
+    begun = replay.subfolders(spark, base)
+    return begun[0] if begun else f"{base}/{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}"
 
 
 def run_keyed_window_job(spark: SparkSession, messages: DataFrame, work: str,
                          console: bool = True) -> dict:
     """Run the keyed exact-latency job to the end of its input.
 
-    Four queries share the source, each with its own checkpoint: window rows
-    (Parquet), text lines into a new ``latency_output`` folder, rejected
-    payloads (Parquet) and, optionally, the lines on the console. Rerunning
-    with the same ``work`` folder resumes every query from its checkpoint.
+    The windows are computed once, into Parquet; their text lines and, optionally, the
+    console output are streamed from there. Rejected payloads get a table of their own.
+    Each query has its own checkpoint, and rerunning with the same ``work`` folder
+    resumes them all.
     """
     windows, bad = keyed_latency_frames(messages)
     out = {"rows": f"{work}/windows", "rejects": f"{work}/quarantine",
            "lines": _output_folder(spark, work)}
     sinks.run_to_end(sinks.file_sink(windows, "parquet", out["rows"], f"{work}/checkpoints/windows"))
-    sinks.run_to_end(sinks.file_sink(windows.select("line"), "text", out["lines"], f"{work}/checkpoints/lines"))
     sinks.run_to_end(sinks.file_sink(bad, "parquet", out["rejects"], f"{work}/checkpoints/quarantine"))
+    closed = spark.readStream.schema(windows.schema).parquet(out["rows"])
+    sinks.run_to_end(sinks.file_sink(closed.select("line"), "text", out["lines"], f"{work}/checkpoints/lines"))
     if console:
-        sinks.run_to_end(sinks.console_sink(windows.select("region", "line"), f"{work}/checkpoints/console",
+        sinks.run_to_end(sinks.console_sink(closed.select("region", "line"), f"{work}/checkpoints/console",
                                             "append", "WINDOW_STATS"))
     return out
 
@@ -180,6 +181,19 @@ def append_closed_windows(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{work}/windows")
 
 
+def region_window_latency_exact_stream(spark: SparkSession, folder: str, keys: Sequence[str] = ("region", "partition"),
+                                       rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Exact latency summary of each closed window, per combination of ``keys``: any of
+    topic, partition, region and amount, or none for one row per window."""
+    work = fresh_dir(spark, "keyed-windows")
+    stream = sales_stream(spark, folder, work, rows_per_batch)
+    rows = msg.parse_lenient(stream, keep=("topic", "partition", "read_at"))
+    rows = lat.clamped_latency(lat.stamp_processing_time(rows, "read_at"))
+    stats = swin.exact_latency_stream(rows, keys, "read_at", "latency", 5).drop("latency_sum")
+    sinks.run_to_end(sinks.file_sink(stats, "parquet", f"{work}/windows", f"{work}/checkpoint"))
+    return spark.read.schema(stats.schema).parquet(f"{work}/windows")
+
+
 def checkpoint_resume_windows(spark: SparkSession, folder: str, split_ms: int | None = None,
                               rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Run the closed-window job on the sales read before ``split_ms``, stop,

@@ -29,6 +29,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly inside ``folder``, by name; none if it does not exist."""
+    p, fs = _fs(spark, folder)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files directly inside ``folder``, in part order."""
     p, fs = _fs(spark, folder)
