@@ -20,6 +20,12 @@ def folder(request, data_root):
     return f"{data_root}/{request.param}"
 
 
+@pytest.fixture(scope="module")
+def small(data_root):
+    """One folder for the streaming jobs, which take longer."""
+    return f"{data_root}/sf0.001"
+
+
 @pytest.fixture(scope="module")
 def partitions(folder):
     """Rows of both topics by topic and partition."""
@@ -126,19 +132,19 @@ def test_sensor_feed_parses_back_to_itself(spark, folder):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, made.collect()))
 
 
-def test_keyed_stream_takes_any_keys(spark, folder):
-    last = sales.sale_messages(spark, folder).agg(F.max("read_at")).first()[0]
+def test_keyed_stream_takes_any_keys(spark, small):
+    last = sales.sale_messages(spark, small).agg(F.max("read_at")).first()[0]
     for keys in ((), ("region", "partition")):
-        got = streams.region_window_latency_exact_stream(spark, folder, keys)
-        rows = sales.msg.parse_lenient(sales.sale_messages(spark, folder), keep=("partition", "read_at"))
+        got = streams.region_window_latency_exact_stream(spark, small, keys)
+        rows = sales.msg.parse_lenient(sales.sale_messages(spark, small), keep=("partition", "read_at"))
         rows = sales.lat.clamped_latency(sales.lat.stamp_processing_time(rows, "read_at"))
         batch = sales.win.exact_latency(rows, keys).where(F.col("window_end") <= F.lit(last))
         assert got.columns == batch.columns
         assert sorted(map(str, got.collect())) == sorted(map(str, batch.collect()))
 
 
-def test_text_lines_survive_a_restart(spark, folder):
-    table, work = sales.sale_messages(spark, folder), fresh_dir(spark, "restart")
+def test_text_lines_survive_a_restart(spark, small):
+    table, work = sales.sale_messages(spark, small), fresh_dir(spark, "restart")
     middle = F.lit(table.agg(F.percentile_approx(F.unix_millis("read_at"), 0.5)).first()[0])
     for n, part in enumerate((F.unix_millis("read_at") < middle, F.unix_millis("read_at") >= middle)):
         replay.stage_in_order(table.where(part), f"{work}/source", "read_at", 1000, base_mtime_ms=(n + 1) * 10**12 // 2)
@@ -147,13 +153,13 @@ def test_text_lines_survive_a_restart(spark, folder):
     lines = sorted(r.value for r in spark.read.text(out["lines"]).collect())
     rows = spark.read.parquet(out["rows"])
     assert lines == sorted(r.line for r in rows.collect())
-    assert rows.count() == streams.append_closed_windows(spark, folder).count()
+    assert rows.count() == streams.append_closed_windows(spark, small).count()
 
 
-def test_job_runs_on_records_without_a_read_time(spark, folder):
+def test_job_runs_on_records_without_a_read_time(spark, small):
     work = fresh_dir(spark, "live")
-    sales.sale_messages(spark, folder).drop("read_at").write.parquet(f"{work}/source")
+    sales.sale_messages(spark, small).drop("read_at").write.parquet(f"{work}/source")
     schema = schemas.MESSAGE[:-1]
     live = topics.stamped(spark.readStream.schema(schema).parquet(f"{work}/source"))
     out = streams.run_keyed_window_job(spark, live, work, console=False)
-    assert spark.read.parquet(out["rejects"]).count() == sales.quarantine_malformed_sales(spark, folder).count()
+    assert spark.read.parquet(out["rejects"]).count() == sales.quarantine_malformed_sales(spark, small).count()
