@@ -200,21 +200,18 @@ class BpeTokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = encoder_of(shared)
-            ids = [None if t is None else encoder.encode(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
-            return pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)),
-                mask=pa.array([x is None for x in ids], pa.bool_()))
+            return id_lists(texts, encoder_of(shared))
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            label = shared.value.labels.__getitem__
-            return pa.array([None if not x.is_valid else
-                             b"".join(map(label, x.values.to_pylist())).decode("utf-8", "replace")
-                             for x in lists], pa.string())
+            return spelled(lists, shared.value)
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = id_lists(texts, encoder_of(shared))
+            return pa.StructArray.from_arrays([ids, spelled(ids, shared.value)], ["ids", "decoded"])
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
@@ -222,6 +219,28 @@ class BpeTokenizer:
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of ``ids`` and of the text ``decoded`` from them, for the cost of one
+        encoding; ``decode(encode(text))`` beside ``encode(text)`` encodes twice."""
+        return self._both(text)
+
+
+def id_lists(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    """The token ids of each text."""
+    ids = [None if t is None else encoder.encode(t) for t in texts.to_pylist()]
+    ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(
+        pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)),
+        mask=pa.array([x is None for x in ids], pa.bool_()))
+
+
+def spelled(lists: pa.ListArray, automaton: MergeAutomaton) -> pa.Array:
+    """The text that each list of token ids spells."""
+    label = automaton.labels.__getitem__
+    return pa.array([None if not x.is_valid else
+                     b"".join(map(label, x.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace")
+                     for x in lists], pa.string())
+
 
 _encoders: dict[int, Encoder] = {}
 
@@ -238,9 +257,9 @@ def encoder_of(shared) -> Encoder:
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with their token ids in ``ids`` and those decoded again in
     ``decoded``. A null text counts as empty; columns of these names are replaced."""
-    tokenizer = BpeTokenizer(docs.sparkSession, path)
-    encoded = docs.withColumn("ids", tokenizer.encode(F.coalesce("text", F.lit(""))))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    both = BpeTokenizer(docs.sparkSession, path).encode_and_decode(F.coalesce("text", F.lit("")))
+    encoded = docs.drop("ids", "decoded").withColumn("_coded", both)
+    return encoded.select("*", "_coded.ids", "_coded.decoded").drop("_coded")
 
 
 def default_vocabulary() -> str:
