@@ -276,6 +276,23 @@ def test_repeated_passages_are_cut(spark):
     assert rows[11].text == texts[5][1].replace(passage, "")
 
 
+def test_repeated_passages_are_cut_to_their_last_sentence(spark):
+    rng = random.Random(7)
+    sentence = lambda n: " ".join(f"word{rng.randrange(10**6)}" for _ in range(n)) + ". "
+    passages = ["".join(map(sentence, sizes)) for sizes in ((31, 15, 4, 10, 4), (4, 10, 4, 15, 31), (9, 9, 9), (40, 1, 1, 1))]
+    own = [(sentence(30), sentence(30)) for _ in range(2 * len(passages))]
+    texts = [(i, own[i][0] + passages[i // 2] + own[i][1]) for i in range(len(own))]
+    rows = {r.doc_id: r.text for r in spans.trimmed(documents(spark, texts)).collect()}
+    assert rows == {i: "".join(own[i]) for i in range(1, len(own), 2)}
+
+
+def test_a_text_does_not_repeat_itself_behind_blanks(spark):
+    lines = [" ".join(f"{c}{i}" for i in range(12)) for c in "abc"]
+    texts = [(1, "\n" + ". ".join(lines)), (2, ".\n\x1c\n".join(lines).upper())]
+    assert [len(spans.sentences(t)) for _, t in texts] == [3, 3]
+    assert not spans.trimmed(documents(spark, texts[:1])).count()
+
+
 # Pipeline
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
