@@ -1,7 +1,7 @@
 """Repeated passages across documents, found by sliding sentence spans.
 
-From every sentence on, and back from every sentence, a run of ``RUN`` consecutive sentences
-is hashed, or of more until it has ``MIN_WORDS`` words. So the runs inside a repeated passage
+From every sentence on, and back from every sentence, the shortest run of whole sentences with
+``MIN_WORDS`` words is hashed; one long sentence is enough. So the runs inside a repeated passage
 cover it from its first sentence to its last. Equal runs meet in one join over the whole corpus.
 The first run in order of document and place stays; sentences that any later one covers are removed.
 """
@@ -21,7 +21,6 @@ from ..sources.tables import read_table
 from .rows import row_key
 from .staging import staged
 
-RUN = 3
 MIN_WORDS = 25  # shorter runs, such as licence lines, repeat in texts that share nothing else
 # Blanks are those of str.split, and go to the sentence before them, or to the first. So each
 # sentence has a word, and no two runs at one place of a text are equal.
@@ -37,11 +36,11 @@ def run_ends(sizes: list[int]) -> list[int]:
     """The sentence behind the run from each sentence on, given their numbers of words;
     0 where too little text is left."""
     out, end, words = [], 0, 0
-    for start, size in enumerate(sizes):
-        while end < len(sizes) and (end < start + RUN or words < MIN_WORDS):
+    for size in sizes:
+        while end < len(sizes) and words < MIN_WORDS:
             words += sizes[end]
             end += 1
-        out.append(end if end >= start + RUN and words >= MIN_WORDS else 0)
+        out.append(end if words >= MIN_WORDS else 0)
         words -= size
     return out
 

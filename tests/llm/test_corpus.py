@@ -286,6 +286,17 @@ def test_repeated_passages_are_cut_to_their_last_sentence(spark):
     assert rows == {i: "".join(own[i]) for i in range(1, len(own), 2)}
 
 
+def test_repeated_passages_of_few_long_sentences_are_cut(spark):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join(f"word{rng.randrange(10**6)}" for _ in range(n)) + ". "
+    pair, single, licence = sentence(30) + sentence(25), sentence(60), sentence(12) + sentence(12)
+    own = [sentence(30) for _ in range(8)]
+    texts = [(0, own[0] + pair + own[1]), (1, own[2] + pair + own[3]), (2, pair), (3, own[4] + single), (4, single + own[5]),
+             (5, own[6] + licence), (6, own[7] + licence)]
+    rows = {r.doc_id: r.text for r in spans.trimmed(documents(spark, texts)).collect()}
+    assert rows == {1: own[2] + own[3], 2: "", 4: own[5]}
+
+
 def test_a_text_does_not_repeat_itself_behind_blanks(spark):
     lines = [" ".join(f"{c}{i}" for i in range(12)) for c in "abc"]
     texts = [(1, "\n" + ". ".join(lines)), (2, ".\n\x1c\n".join(lines).upper())]
