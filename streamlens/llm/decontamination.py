@@ -20,6 +20,9 @@ from .rows import row_key, without
 # Word positions that each seed selects. Of 15 aligned words, any 12 that agree hold
 # one of these seeds whole, so no overlap of that size is missed.
 SEEDS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
+# The same for items of fewer than ``SHORT`` words, in which a change or two can break each
+# longer seed: what agrees of them holds one of these whole.
+SHORT, SHORT_SEEDS = 12, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 SPAN = 1 + max(max(seed) for seed in SEEDS)
 WINDOW, SIMILARITY = 15, 0.8
 # Benchmark words whose hashes are broadcast at once; a larger benchmark takes more passes.
@@ -31,14 +34,14 @@ def words(text: str = "text") -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def seeded(table: DataFrame) -> DataFrame:
+def seeded(table: DataFrame, seeds: tuple[tuple[int, ...], ...]) -> DataFrame:
     """A row for each place and seed of ``table``: its columns, ``at`` and ``hash``.
     ``table`` has ``words``; of places past its end, the words are null and left out."""
     shifted = F.arrays_zip(*(F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))).alias(f"w{i}")
                              for i in range(SPAN)))
     places = table.select("*", F.posexplode(shifted).alias("at", "w"))
-    hashes = [F.when(F.col(f"w.w{seed[-1]}").isNotNull(), F.xxhash64(F.lit(n), *(f"w.w{i}" for i in seed)))
-              for n, seed in enumerate(SEEDS)]
+    hashes = [F.when(F.col(f"w.w{seed[-1]}").isNotNull(),
+                     F.xxhash64(F.lit(sum(1 << i for i in seed)), *(f"w.w{i}" for i in seed))) for seed in seeds]
     return places.withColumn("hash", F.explode(F.array(*hashes))).where("hash is not null").drop("w")
 
 
@@ -67,16 +70,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, keys: list[str]) -> DataFrame:
     equal results once.
     """
     items = benchmark.select("item_id", words().alias("item")).where(F.size("item") >= len(SEEDS[0])).distinct()
-    total = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    blocks = math.ceil(total / BLOCK_WORDS) or 1
+    total, least = items.agg(F.sum(F.size("item")), F.min(F.size("item"))).first()
+    blocks = math.ceil((total or 0) / BLOCK_WORDS) or 1
+    used = SEEDS + SHORT_SEEDS if (least or SHORT) < SHORT else SEEDS
     texts = docs.select(*keys, words().alias("words"))
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        seeds = seeded(part.withColumn("words", F.col("item")).withColumn("name", F.xxhash64("item_id", "item"))
-                       .select("name", "words")).select("name", "hash", F.col("at").alias("item_at"))
         named = part.withColumn("name", F.xxhash64("item_id", "item"))
-        hits = (seeded(texts).join(F.broadcast(seeds), "hash").join(F.broadcast(named), "name")
+        own, short = named.select("name", F.col("item").alias("words")), F.size("words") < SHORT
+        seeds = (seeded(own.where(~short), SEEDS).unionByName(seeded(own.where(short), SHORT_SEEDS))
+                 .select("name", "hash", F.col("at").alias("item_at")))
+        hits = (seeded(texts, used).join(F.broadcast(seeds), "hash").join(F.broadcast(named), "name")
                 .withColumn("shift", F.col("at") - F.col("item_at")).where(~repeats_last()))
         equal, share = agreement("words", "item", F.col("shift"))
         good = hits.withColumn("_equal", equal).withColumn("agreement", share).where(F.col("agreement") >= SIMILARITY)

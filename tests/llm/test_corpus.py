@@ -143,6 +143,17 @@ def test_decontamination_finds_changed_passages(spark):
     assert clean.count() == len(ODD) + 1 and clean.columns == docs.columns
 
 
+def test_decontamination_finds_short_items_with_any_permitted_change(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(5, 15)}
+    changed = lambda n, places: " ".join(["before", *("changed" if i in places else w for i, w in enumerate(items[n])), "behind"])
+    texts = [(n, changed(n, places)) for n in items for places in itertools.combinations(range(n), n // 5)]
+    texts += [(-n, changed(n, range(n // 5 + 1))) for n in items]
+    docs = documents(spark, enumerate(t for _, t in texts))
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.leaks(docs, bench, ["doc_id"]).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, n) for i, (n, _) in enumerate(texts) if n > 0]
+
+
 # SimHash
 
 def test_fingerprint_by_definition():
