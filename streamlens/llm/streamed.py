@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
 BATCH_BYTES = 16 << 20
 
 
