@@ -28,8 +28,8 @@ from ..sources.tables import read_table
 from .bpe import id_lists
 
 SPACE = "▁"  # stands for a space within pieces
-CACHED_CHUNKS = 500_000
-CACHED_PAIRS = 2_000_000
+CACHED_CHUNKS = 300_000  # in each of two generations, so that frequent chunks stay
+CACHED_PAIRS = 500_000
 # Each byte that is no UTF-8 becomes one replacement character.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -207,7 +207,9 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def coded(texts: pa.Array) -> pa.Array:
         ids = id_lists(texts, encoder_of(shared))
-        decoded = pa.array(map(shared.value.decode, ids.to_pylist()), pa.string())
+        # Id lists become Python numbers one text at a time, as those of a batch need much memory.
+        lists = (x.values.to_numpy().tolist() for x in ids)
+        decoded = pa.array(map(shared.value.decode, lists), pa.string())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     encoded = docs.drop("ids", "decoded").withColumn("_coded", coded(F.coalesce("text", F.lit(""))))
