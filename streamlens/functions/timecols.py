@@ -41,3 +41,13 @@ def utc_text(ms: Column, fmt: str = UTC_SECONDS) -> Column:
 def parse_utc(text: Column, fmt: str = UTC_SECONDS) -> Column:
     """Wall-clock text read as UTC; null when it does not fit ``fmt``."""
     return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z"))
+
+
+DAY_MS = 86_400_000
+YEAR_1_MS, YEAR_10000_MS = -62_135_596_800_000, 253_402_300_800_000
+
+
+def utc_date(ms: Column) -> Column:
+    """The UTC date of epoch milliseconds; null outside the years 1 to 9999."""
+    inside = (ms >= YEAR_1_MS) & (ms < YEAR_10000_MS)
+    return F.when(inside, F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int")))

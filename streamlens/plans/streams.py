@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,11 @@ from ..functions.text import utf8_text
 from ..functions.timecols import ms_timestamp
 from ..session import fresh_dir
 from ..sources.tables import table_path
+from ..sources.topics import from_offsets
 from ..streaming import replay, sinks
 from ..streaming import windows as swin
-from ..streaming.progress import append_progress, progress_record
+from ..streaming.keyed_state import apply_to_closed_windows, rocksdb_state, slower_than_percentile
+from ..streaming.progress import log_progress, progress_record
 from . import sales as sales_plans
 
 COORDS = ("topic", "partition", "offset")
@@ -73,15 +75,30 @@ def region_totals_stream(messages: DataFrame, threshold: int = 150) -> DataFrame
     return sales_plans.region_totals(rows, threshold)
 
 
+def run_region_totals(messages: DataFrame, checkpoint: str, threshold: int = 150) -> DataFrame:
+    """Run the running totals over all that ``messages`` has to read, and return them.
+
+    A later run with the same ``checkpoint`` reads only what was added since, and carries
+    on from the totals. These stay in the checkpoint, not on the driver.
+    """
+    sinks.run_to_end(sinks.unsaved_sink(region_totals_stream(messages, threshold), checkpoint))
+    return stored_region_totals(messages.sparkSession, checkpoint)
+
+
+def stored_region_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals in the checkpoint of a running-totals query, as of its last batch."""
+    return sinks.state_rows(spark, checkpoint).select(
+        "region", F.col("sum").alias("total_amount"), F.col("count").alias("region_occurrence_count"))
+
+
 def running_region_totals(spark: SparkSession, folder: str, threshold: int = 150,
-                          rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+                          rows_per_batch: int = DEFAULT_BATCH_ROWS, starting_offsets: str | dict = "earliest") -> DataFrame:
     """Replay the sales topic through the running-totals query (complete
-    mode, checkpointed) and return its last result."""
+    mode, checkpointed) and return its last result. ``starting_offsets`` may
+    give the first offset to read of each partition."""
     work = fresh_dir(spark, "region-totals")
-    name = _name("region_totals")
-    totals = region_totals_stream(sales_stream(spark, folder, work, rows_per_batch), threshold)
-    sinks.run_to_end(sinks.memory_sink(totals, name, f"{work}/checkpoint"))
-    return spark.table(name)
+    messages = sales_stream(spark, folder, work, rows_per_batch).filter(from_offsets(starting_offsets))
+    return run_region_totals(messages, f"{work}/checkpoint", threshold)
 
 
 def console_sink(spark: SparkSession, folder: str, label: str = "region totals") -> DataFrame:
@@ -90,11 +107,7 @@ def console_sink(spark: SparkSession, folder: str, label: str = "region totals")
     work = fresh_dir(spark, "console")
     totals = region_totals_stream(sales_stream(spark, folder, work))
     sinks.run_to_end(sinks.console_sink(totals, f"{work}/checkpoint", "complete", label))
-    name = _name("console_totals")
-    files, _ = batch_layout(spark, DEFAULT_BATCH_ROWS)
-    sinks.run_to_end(sinks.memory_sink(region_totals_stream(replay.table_stream(
-        spark, f"{work}/source", schemas.MESSAGE, files)), name, f"{work}/checkpoint-result"))
-    return spark.table(name)
+    return stored_region_totals(spark, f"{work}/checkpoint")
 
 
 # Keyed exact latency -----------------------------------------------------------
@@ -217,6 +230,34 @@ def checkpoint_resume_windows(spark: SparkSession, folder: str, split_ms: int |
     return spark.read.parquet(f"{work}/windows")
 
 
+# User functions on windows -------------------------------------------------------
+
+SLOW_SALES = "topic string, partition int, offset long, amount int, event_time long, latency long, p99_ms long"
+
+
+def run_window_function(messages: DataFrame, path: str, checkpoint: str, function: Callable, schema: str) -> DataFrame:
+    """Call ``function`` on the accepted sales of each closed region window, and write what it
+    yields to ``path``; see ``streaming.keyed_state.apply_to_closed_windows``.
+
+    A later run with the same folders carries on: windows already handled are not handled again.
+    """
+    spark = messages.sparkSession
+    sales = lat.clamped_latency(lat.stamp_processing_time(msg.parse_lenient(messages, keep=(*COORDS, "read_at")), "read_at"))
+    found = apply_to_closed_windows(sales.drop("processing_time"), function, schema)
+    with rocksdb_state(spark):
+        sinks.run_to_end(sinks.file_sink(found, "parquet", path, checkpoint))
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def window_slow_sales(spark: SparkSession, folder: str, function: Callable = slower_than_percentile(99),
+                      schema: str = SLOW_SALES, rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Replay the sales topic and list the sales of each closed region window that were slower
+    than its exact p99, or what another ``function`` finds in the window."""
+    work = fresh_dir(spark, "slow-sales")
+    return run_window_function(sales_stream(spark, folder, work, rows_per_batch), f"{work}/found", f"{work}/checkpoint",
+                               function, schema)
+
+
 # Window counts -----------------------------------------------------------------
 
 def complete_mode_window_counts(spark: SparkSession, folder: str,
@@ -226,9 +267,10 @@ def complete_mode_window_counts(spark: SparkSession, folder: str,
     work = fresh_dir(spark, "complete-counts")
     rows = msg.parse_lenient(sales_stream(spark, folder, work, rows_per_batch), keep=("read_at",))
     counts = swin.counts_stream(rows, ("region",), "read_at", 5)
-    name = _name("window_counts")
-    sinks.run_to_end(sinks.memory_sink(counts, name, f"{work}/checkpoint"))
-    return spark.table(name)
+    sinks.run_to_end(sinks.unsaved_sink(counts, f"{work}/checkpoint"))
+    return sinks.state_rows(spark, f"{work}/checkpoint").select(
+        "region", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.col("count").alias("records"))
 
 
 def event_time_watermark_counts(spark: SparkSession, folder: str, delay: str = "2 seconds",
@@ -251,7 +293,7 @@ def microbatch_window_latency(spark: SparkSession, folder: str, progress_log: st
     """Global per-window count, approximate percentiles, mean latency and
     throughput of the sales topic, triggered every ``interval`` with at most
     ``rows_per_batch`` records per batch, complete mode; a flattened progress
-    record per batch is appended to ``progress_log`` (JSON lines)."""
+    record per batch is appended to ``progress_log`` (JSON lines) as soon as the batch is done."""
     work = fresh_dir(spark, "microbatch-latency")
     rows = msg.parse_typed(sales_stream(spark, folder, work, rows_per_batch).filter(F.col("topic") == "sales"),
                            keep=("read_at",))
@@ -259,8 +301,8 @@ def microbatch_window_latency(spark: SparkSession, folder: str, progress_log: st
     stats = swin.approx_latency_stream(rows, "read_at", "latency_ms", 5)
     name = _name("microbatch_latency")
     writer = sinks.memory_sink(stats, name, f"{work}/checkpoint").trigger(processingTime=interval)
-    reports = sinks.await_progress(writer.start(), stop_when_idle=True)
-    append_progress(spark, reports, progress_log or f"{work}/progress")
+    sinks.await_progress(writer.start(), stop_when_idle=True,
+                         on_reports=log_progress(spark, progress_log or f"{work}/progress"))
     return spark.table(name)
 
 
@@ -327,9 +369,10 @@ def pair_window_sum(spark: SparkSession, folder: str, length_s: int = 5,
     stored = spark.read.schema(schemas.PAIR).parquet(table_path(folder, "pair_records"))
     stream = staged_stream(spark, stored, f"{work}/source", schemas.PAIR, "emitted_at", rows_per_batch)
     sums = swin.sums_stream(stream, ("key",), "emitted_at", "value", length_s)
-    name = _name("pair_sums")
-    sinks.run_to_end(sinks.memory_sink(sums, name, f"{work}/checkpoint"))
-    return spark.table(name)
+    sinks.run_to_end(sinks.unsaved_sink(sums, f"{work}/checkpoint"))
+    return sinks.state_rows(spark, f"{work}/checkpoint").select(
+        "key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.col("sum").alias("total"))
 
 
 # Sensor topic ----------------------------------------------------------------------

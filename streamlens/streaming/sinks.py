@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,6 +38,21 @@ def memory_sink(df: DataFrame, name: str, checkpoint: str, mode: str = "complete
             .option("checkpointLocation", checkpoint).outputMode(mode))
 
 
+def unsaved_sink(df: DataFrame, checkpoint: str, mode: str = "complete") -> DataStreamWriter:
+    """A sink that discards what it gets, for aggregates that are read with ``state_rows``."""
+    return df.writeStream.format("noop").option("checkpointLocation", checkpoint).outputMode(mode)
+
+
+def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The groups and aggregates that a query has in its checkpoint, as of its last batch.
+
+    The executors read them from the state store, so a complete result of any size
+    needs no table on the driver. Columns are the query's keys, then ``sum`` and ``count`` as far
+    as it has them.
+    """
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+
+
 def console_sink(df: DataFrame, checkpoint: str, mode: str = "complete", label: str | None = None,
                  rows: int = (1 << 31) - 1) -> DataStreamWriter:
     """Print each trigger's result in full and untruncated, optionally under
@@ -71,17 +87,19 @@ def publish(df: DataFrame, servers: str, topic: str, value: str = "value") -> No
         .options(**kafka_sink_options(servers, topic)).save())
 
 
-def run_to_end(writer: DataStreamWriter, poll_s: float = 0.2):
+def run_to_end(writer: DataStreamWriter, poll_s: float = 0.2, on_reports: Callable[[list[dict]], None] | None = None):
     """Start ``writer`` with an ``availableNow`` trigger and wait until it
     has read all input; return the query and its progress reports."""
     query = writer.trigger(availableNow=True).start()
-    return query, await_progress(query, poll_s)
+    return query, await_progress(query, poll_s, on_reports=on_reports)
 
 
-def await_progress(query, poll_s: float = 0.2, stop_when_idle: bool = False, deadline_s: float | None = None):
+def await_progress(query, poll_s: float = 0.2, stop_when_idle: bool = False, deadline_s: float | None = None,
+                   on_reports: Callable[[list[dict]], None] | None = None):
     """Wait for ``query`` to end, collecting every progress report.
 
-    Reports are polled from ``recentProgress`` and kept once per batch.
+    Reports are polled from ``recentProgress`` and kept once per batch. ``on_reports`` gets
+    new ones while the query is still running, for example to log them.
     With ``stop_when_idle`` the query is stopped once all available input is
     processed (for processing-time triggers that never end by themselves).
     """
@@ -89,8 +107,11 @@ def await_progress(query, poll_s: float = 0.2, stop_when_idle: bool = False, dea
     start = time.time()
 
     def collect():
-        for p in query.recentProgress:
-            seen[(p.get("runId"), p.get("batchId"), p.get("timestamp"))] = p
+        new = {(p.get("runId"), p.get("batchId"), p.get("timestamp")): p for p in query.recentProgress}
+        new = {key: p for key, p in new.items() if key not in seen}
+        seen.update(new)
+        if new and on_reports is not None:
+            on_reports(list(new.values()))
 
     if stop_when_idle:
         # Spark keeps only the latest reports, so they are read while the query works.
