@@ -22,7 +22,7 @@ SHARDS = 16
 PROBES = 2048  # candidates per boundary and pass
 TOLERANCE = 0.001  # of a shard's share of bytes
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
-ROWS_PER_CELL = 50_000
+ROWS_PER_CELL, SIZE_PER_CELL = 50_000, 64_000_000
 
 
 def bytes_below(rows: DataFrame, probes: list[int]) -> list[int]:
@@ -76,8 +76,9 @@ def splitters(rows: DataFrame, shards: int) -> list[tuple[int, int]]:
         out.append((key, LOWEST))
         if abs(below - target) > tolerance:
             heavy.setdefault(low, []).append((n, target - under))
-    copied = rows.where(F.col("key").isin([*heavy])).groupBy("key").count().where("count > 1").collect() if heavy else []
-    for key, parts in ((r.key, heavy[r.key]) for r in copied):  # copies that no shard can take whole
+    groups = rows.where(F.col("key").isin([*heavy])).groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    split = groups.where((F.col("n") > 1) & (F.col("size") > total / shards)).collect() if heavy else []
+    for key, parts in ((r.key, heavy[r.key]) for r in split):  # copies that no shard can take whole
         ties = rows.where(F.col("key") == key).select(F.col("tie").alias("key"), "size")
         for (n, target), (low, under, high, over) in zip(parts, boundaries(ties, [t for _, t in parts], tolerance)):
             out[n] = key, min((low, under), (high, over), key=lambda s: abs(s[1] - target))[0]
@@ -87,9 +88,9 @@ def splitters(rows: DataFrame, shards: int) -> list[tuple[int, int]]:
 def sharded(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot``, a gapless number from 0 in it.
 
-    Sums of ``size`` per shard differ from an equal share by about one row or a thousandth.
-    Equal texts share a shard unless that would break this. Nulls count as a text of
-    their own; repeated rows are rows like others. Columns of these names are replaced.
+    Equal texts share a shard, unless together they exceed a shard's equal part of ``size``; then
+    they are split. So sums of ``size`` differ from that part by about a thousandth or
+    the largest group or row near a boundary. Nulls count as a text of their own; repeated rows are rows like others. Columns of these names are replaced.
     """
     rows = numbered(docs.withColumns({"size": size, "_key": F.xxhash64("text")}), "shards")
     rows = rows.withColumn("_tie", F.xxhash64("_row"))
@@ -97,7 +98,8 @@ def sharded(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
     shard = sum((((F.col("_key") > key) | (F.col("_key") == key) & (F.col("_tie") >= tie)).cast("int")
                  for key, tie in found), F.lit(0))
     # A shard is numbered in cells, each by one task, behind the rows of the cells before.
-    cells = F.lit(1 + rows.count() // (shards * ROWS_PER_CELL))
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    cells = F.lit(1 + max(n_rows // ROWS_PER_CELL, total // SIZE_PER_CELL) // shards)
     rows = rows.withColumn("shard", shard).withColumn("_cell", F.pmod("_tie", cells))
     before = F.expr("sum(count) over (partition by shard order by _cell) - count")
     starts = rows.groupBy("shard", "_cell").count().select("shard", "_cell", before.alias("_start"))

@@ -17,14 +17,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..sources.tables import read_table
 
 THRESHOLD = 0.3
-# Labelled texts that training uses at most; they are read by one task.
+# Labelled texts that training uses at most; one task reads their distinct words.
 MAX_TRAINING_ROWS = 8_000
 MIN_DOCUMENTS = 4  # labelled texts that a feature must occur in
-MIN_RATIO = 2  # toxic share of a feature's texts, in shares of all texts
+MIN_RATIO = 2  # odds that a feature's text is toxic, in odds of any text
 # Terms that name a group of people; each can stand for another in its row.
 IDENTITY_TERMS = (
     "women men girls boys females males",
@@ -78,31 +79,38 @@ def fit(texts: list[str | None], labels: list[int], penalty: float = 1.0, sparsi
     ``penalty`` weighs the squared score changes under swapped group names;
     ``sparsity`` is the pull of each weight to zero. No weight is negative, so that
     further text can't hide an insult; only features that are more frequent in
-    toxic texts, by ``MIN_RATIO``, can then have one.
+    toxic texts, by ``MIN_RATIO``, can then have one. The intercept is free, so that clean
+    texts score low however many of the labels are toxic.
     """
     words = [words_of(t) for t in texts]
     rows = [{f for w in ws for f in features(w)} for ws in words]
     y = np.asarray(labels, float)
     seen, toxic = Counter(f for fs in rows for f in fs), Counter(f for fs, t in zip(rows, labels) if t for f in fs)
-    ratio = MIN_RATIO * (y.mean() if len(y) else 0)
-    places = {f: i for i, f in enumerate(sorted(
-        f for f, n in toxic.items() if seen[f] >= MIN_DOCUMENTS and n >= ratio * seen[f]))}
+    odds = (y.sum() + 1) / (len(y) - y.sum() + 1)
+    places = {"": 0} | {f: i for i, f in enumerate(sorted(
+        f for f, n in toxic.items() if seen[f] >= MIN_DOCUMENTS and n >= MIN_RATIO * odds * (seen[f] - n)), 1)}
     named = [ws for ws in words if ws & SWAPS.keys()]
-    x = Incidence(rows, places)
+    x = Incidence([{"", *fs} for fs in rows], places)
     own, twin = (Incidence([{f for w in ws for f in features(w)} for ws in side], places)
                  for side in (named, map(swapped, named)))
-    base = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
     weights, mean, square = np.zeros(len(places)), np.zeros(len(places)), np.zeros(len(places))
+    weights[0] = np.log(odds)
     for step in range(1, steps + 1):  # Adam, with a pull to zero after each step
-        error = 1 / (1 + np.exp(-(base + x.times(weights)))) - y
+        error = 1 / (1 + np.exp(-x.times(weights))) - y
         change = own.times(weights) - twin.times(weights)
         gradient = (x.gather(error) + 2 * penalty * (own.gather(change) - twin.gather(change))) / len(y)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         size = rate / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
         weights -= size * mean / (1 - 0.9 ** step)
-        weights = np.maximum(weights - size * sparsity, 0)
-    return {"": float(base)} | {f: float(weights[i]) for f, i in places.items() if weights[i]}
+        weights[1:] = np.maximum(weights[1:] - size[1:] * sparsity, 0)
+    return {f: float(weights[i]) for f, i in places.items() if weights[i]}
+
+
+@F.arrow_udf(StringType())
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text: all that training needs of it, however long it is."""
+    return pa.array([" ".join(sorted(words_of(t))) for t in texts.to_pylist()], pa.string())
 
 
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, float]:
@@ -114,7 +122,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, f
         weights = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist()) if len(rows) else {}
         yield pa.RecordBatch.from_pydict({"feature": list(weights), "weight": list(weights.values())})
 
-    known = labelled.where("toxic is not null")
+    known = labelled.where("toxic is not null").select("key", distinct_words("text").alias("text"), "toxic")
     chosen = known.orderBy(F.xxhash64("key"), "key").limit(max_rows).select("text", F.col("toxic").cast("int"))
     return {r.feature: r.weight for r in chosen.coalesce(1).mapInArrow(run, "feature string, weight double").collect()}
 

@@ -5,6 +5,7 @@ All texts here, insults, keys and passwords included, are made up for the tests.
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -108,6 +109,23 @@ def test_toxicity_learns_insults_but_not_groups():
     assert 0 <= fair.score(None) == fair.score("") < toxicity.THRESHOLD
 
 
+@pytest.mark.parametrize("share", [10, 45, 70])
+def test_toxicity_scores_do_not_follow_the_share_of_toxic_labels(spark, share):
+    rng = random.Random(share)
+    rows = [(i, " ".join([*(rng.choice(PROSE) for _ in range(40)), *(["dolt"] if i % 100 < share else [])]), int(i % 100 < share))
+            for i in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_documents(frame, frame).collect()
+    assert len(found) == 1000 and all(r.predicted == (r.doc_id % 100 < share) for r in found)
+    weights = toxicity.train(frame.withColumnRenamed("doc_id", "key"))
+    for _, text, _ in rows[::97]:  # the same score, added up in a plain loop
+        z = weights[""]
+        for word in set(text.lower().split()):
+            for name in (word, *(word[:n] + "*" for n in (4, 5) if len(word) > n)):
+                z += weights.get(name, 0)
+        assert math.isclose(toxicity.Scorer(weights).score(text), 1 / (1 + math.exp(-z)), rel_tol=1e-9)
+
+
 def test_toxicity_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = toxicity.document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
@@ -242,6 +260,20 @@ def test_shards_are_even_and_slots_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_split_only_groups_that_no_shard_can_hold(spark):
+    copies = {"small": 40, "near a shard": 190, "more than a shard": 700}
+    texts = [*((i, prose(i)[:100]) for i in range(1070)), *((None, t.ljust(100)) for t, n in copies.items() for _ in range(n))]
+    rows = sharding.sharded(documents(spark, texts), F.length("text"), 10).collect()
+    held = {t: len({r.shard for r in rows if r.text.strip() == t}) for t in copies}
+    assert held["small"] == held["near a shard"] == 1 and held["more than a shard"] >= 3
+    sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(10)]
+    assert sum(sizes) == 200_000 and max(abs(n - 20_000) for n in sizes) <= 19_000
+
+
+def test_shards_of_no_rows(spark):
+    assert sharding.sharded(documents(spark, []), F.length("text"), 4).count() == 0
+
+
 # URLs
 
 def test_url_parts_rules_and_verdicts(spark):
