@@ -9,8 +9,11 @@ failure; ``lenient_with_errors`` keeps the reason so rejects can be set aside.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from .. import schemas
 from ..functions import jsonvalue as jv
@@ -39,8 +42,30 @@ def parse_typed(df: DataFrame, schema=schemas.SALE, value: str = "value",
     """
     opts = {"mode": "PERMISSIVE"}
     opts.update(options or {})
-    parsed = F.from_json(utf8_text(F.col(value)), schema, opts)
-    return df.select(*keep, parsed.alias("_data")).select(*keep, "_data.*")
+    staged = df.select(*keep, utf8_text(F.col(value)).alias("_text"))
+    staged = staged.select("*", F.from_json("_text", schema, opts).alias("_data"),
+                           *_last_values(F.col("_text"), [f.name for f in schema], opts))
+    return staged.select(*keep, *(_of_last_value(f).alias(f.name) for f in schema))
+
+
+def _last_values(text: Column, names: list[str], opts: dict) -> list[Column]:
+    """Structs ``_last_text`` and ``_last_kind`` with the last value of each field; null
+    for the usual payload, which names no field twice and so needs no further parse."""
+    named = r"""["'](%s)["']\s*:""" % "|".join(map(re.escape, names))
+    repeated = text.rlike(f"(?s){named}.*" + r"""["']\1["']\s*:""")
+    return [F.when(repeated, F.from_json(text, ", ".join(f"`{n}` {kind}" for n in names), opts)).alias(alias)
+            for kind, alias in (("string", "_last_text"), ("variant", "_last_kind"))]
+
+
+def _of_last_value(field: StructField) -> Column:
+    """The parsed field, or null where its last value has the wrong type: the JSON reader
+    then still holds an earlier one."""
+    parsed, text = F.col(f"_data.{field.name}"), F.col(f"_last_text.{field.name}")
+    if field.dataType == StringType():
+        return parsed
+    quoted = jv.kind(F.col(f"_last_kind.{field.name}")) == "STRING"
+    stale = F.col("_last_text").isNotNull() & (quoted | ~text.try_cast(field.dataType).eqNullSafe(parsed))
+    return F.when(~F.coalesce(stale, F.lit(False)), parsed)
 
 
 def _lenient_columns(df: DataFrame, clock: Column, value: str, keep: list) -> DataFrame:

@@ -17,7 +17,9 @@ from ..functions.formatting import window_line
 from ..functions.timecols import epoch_ms
 from ..operators import latency as lat
 from ..operators import messages as msg
+from ..operators import summaries
 from ..operators import windows as win
+from ..session import fresh_dir
 from ..sources.tables import read_table
 
 SALES = "sale_messages"
@@ -122,6 +124,21 @@ def global_window_latency_exact(spark: SparkSession, folder: str, length_s: int
     return win.throughput(stats, length_s)
 
 
+def latency_summary_rollup(spark: SparkSession, folder: str, summary_path: str | None = None) -> DataFrame:
+    """Latency per minute, for each region and for all together (``scope`` is then ``all``).
+
+    The sales are read once, to store a small summary per region and 5 s window under
+    ``summary_path``; both reports are merged from these, as later ones can be.
+    """
+    path = summary_path or f"{fresh_dir(spark, 'latency-summaries')}/summaries"
+    summaries.latency_summaries(clamped_sales(spark, folder)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    regions = summaries.summary_percentiles(summaries.merged_summaries(stored, ("region",)))
+    everything = summaries.summary_percentiles(summaries.merged_summaries(stored))
+    return (regions.select(F.lit("region").alias("scope"), "*")
+            .unionByName(everything.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("region"), "*")))
+
+
 def region_window_latency_approx(spark: SparkSession, folder: str, length_s: int = 5) -> DataFrame:
     """Per region and window: approximate percentiles of signed latency."""
     df = msg.parse_typed(sale_messages(spark, folder), keep=("read_at",))

@@ -102,6 +102,15 @@ TYPED_CASES = [
     ('[1,2]', (None, None, None, None)),
     ('{bad', (None, None, None, None)),
     ('{"order_id":7,"event_time":5}', (7, None, None, 5)),
+    ('{"amount":1,"amount":"x","region":"a"}', (None, None, "a", None)),  # a repeated field keeps its last value
+    ('{"amount":1,"amount":"1"}', (None, None, None, None)),
+    ('{"amount":1,"amount":1.0,"event_time":2}', (None, None, None, 2)),
+    ('{"amount":"x","amount":4}', (None, 4, None, None)),
+    ('{"amount":4,"amount":null,"region":"a","region":5}', (None, None, "5", None)),
+    ("{'event_time':1, 'event_time' : true, 'order_id':3}", (3, None, None, None)),
+    ('{"amount":1,"amount":{"a":1,"a":2},"order_id":8}', (8, None, None, None)),
+    ('{"amount":5,"note":{"amount":"x"}}', (None, 5, None, None)),
+    ('{"amount":5,"amount":6,"order_id":99999999999}', (None, 6, None, None)),
     (None, (None, None, None, None)),
 ]
 
