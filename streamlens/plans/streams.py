@@ -26,7 +26,7 @@ from ..functions.text import utf8_text
 from ..functions.timecols import ms_timestamp
 from ..session import fresh_dir
 from ..sources.tables import table_path
-from ..sources.topics import from_offsets
+from ..sources.topics import RECORD_COLUMNS, from_offsets
 from ..streaming import replay, sinks
 from ..streaming import windows as swin
 from ..streaming.keyed_state import apply_to_closed_windows, rocksdb_state, slower_than_percentile
@@ -66,6 +66,19 @@ def sales_stream(spark: SparkSession, folder: str, work: str,
     return staged_stream(spark, table, f"{work}/source", schemas.MESSAGE, "read_at", rows_per_batch)
 
 
+def topic_subscription(spark: SparkSession, folder: str, topic: str = "sales", starting_offsets: str | dict = "earliest",
+                       rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Subscribe to one topic of the stored log, as a stream from ``starting_offsets``, and return
+    what it delivered: each offset once, although the log holds records that were read again."""
+    work = fresh_dir(spark, "subscription")
+    log = spark.read.schema(schemas.MESSAGE).parquet(*(table_path(folder, t) for t in ("sale_messages", "sensor_messages")))
+    stream = staged_stream(spark, log, f"{work}/source", schemas.MESSAGE, "read_at", rows_per_batch)
+    records = stream.filter((F.col("topic") == topic) & from_offsets(starting_offsets)).select(RECORD_COLUMNS)
+    with rocksdb_state(spark):
+        sinks.run_to_end(sinks.file_sink(records.dropDuplicates(COORDS), "parquet", f"{work}/records", f"{work}/checkpoint"))
+    return spark.read.schema(schemas.KAFKA_RECORD).parquet(f"{work}/records")
+
+
 # Running totals --------------------------------------------------------------
 
 def region_totals_stream(messages: DataFrame, threshold: int = 150) -> DataFrame:
