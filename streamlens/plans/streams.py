@@ -361,7 +361,7 @@ def record_latency_json_sink(spark: SparkSession, folder: str,
 # Pairs ---------------------------------------------------------------------------
 
 def replay_table_stream(spark: SparkSession, folder: str, table: str = "pair_records",
-                        order_by: str = "emitted_at", rows_per_batch: int = 1000) -> DataFrame:
+                        order_by: str = "emitted_at", rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Replay a stored table in micro-batches of at most ``rows_per_batch``
     rows; the query stops by itself when the input is used up. Returns all
     delivered rows."""
@@ -375,7 +375,7 @@ def replay_table_stream(spark: SparkSession, folder: str, table: str = "pair_rec
 
 
 def pair_window_sum(spark: SparkSession, folder: str, length_s: int = 5,
-                    rows_per_batch: int = 1000) -> DataFrame:
+                    rows_per_batch: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Replay the pair records and sum values per key in windows of their
     emit time (complete mode); returns the final result."""
     work = fresh_dir(spark, "pair-sums")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import parse_utc
@@ -18,17 +18,18 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text log files as ``log_file, line_no, line`` rows.
 
-    Line numbers count from 1 within each file. Each file is read whole by
-    one task (``wholetext``) so lines can be numbered without a shuffle; use
-    one file per captured run.
+    Line numbers count from 1 within each file. Large files are read by several tasks, each
+    from its own block; a first pass counts the lines of the blocks before. Only a newline ends
+    a line.
     """
-    df = spark.read.option("wholetext", "true").text(paths).select(
-        F.input_file_name().alias("log_file"), F.col("value").alias("_text"))
-    parts = F.split(F.col("_text"), "\n")
-    lines = df.select("log_file", F.size(parts).alias("_n"), F.posexplode(parts).alias("_pos", "line"))
-    # A final newline ends the last line; it does not start an empty one.
-    lines = lines.filter(~((F.col("line") == "") & (F.col("_pos") == F.col("_n") - 1)))
-    return lines.select("log_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    # Ids count up through the lines of a block, as one task reads it from start to end.
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    blocks = lines.groupBy("log_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("log_file").orderBy("_block")) - F.col("_n")
+    starts = blocks.select("log_file", "_block", (before - F.col("_first") + 1).alias("_shift"))
+    return lines.join(starts, ["log_file", "_block"]).select("log_file", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
 
 
 def scan_window_log(lines: DataFrame) -> DataFrame:
