@@ -25,6 +25,7 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 FEATURES = ("length", "host_length", "host_parts", "depth", "digits", "hyphens", "entropy", "parameters", "suffix_blocked")
+MAX_SUFFIXES = 10_000  # most frequent suffixes with a statistic of their own
 PRIOR_WEIGHT = 10  # URLs that the overall share of blocked ones counts for in each suffix
 
 
@@ -54,30 +55,42 @@ def entropy(text: str) -> Column:
         c != "", count(c) * F.log2(count(c))).otherwise(0.0)), F.lit(0.0))
 
 
+def suffix() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
 def with_features(urls: DataFrame, suffixes: DataFrame, overall: float) -> DataFrame:
-    text = urls.withColumn("_url", F.coalesce("url", F.lit(""))).withColumn("_suffix", F.substring_index("host", ".", -1))
-    return text.join(suffixes, "_suffix", "left").withColumns({
-        "length": F.length("_url"), "host_length": F.length("host"), "host_parts": F.regexp_count("host", F.lit(r"\.")),
-        "depth": F.regexp_count("path", F.lit("/[^/]")), "digits": share("_url", "[0-9]"), "hyphens": share("_url", "-"),
-        "entropy": entropy("_url"), "parameters": F.regexp_count("_url", F.lit("[?&][^=&#]+=")),
-        "suffix_blocked": F.coalesce("suffix_blocked", F.lit(overall))})
+    """``urls`` with a struct ``_of`` of ``FEATURES``. A suffix that is not in the small table
+    ``suffixes`` has the ``overall`` share of blocked URLs."""
+    text = urls.withColumn("_url", F.coalesce("url", F.lit(""))).withColumn("_suffix", suffix())
+    values = (F.length("_url"), F.length("host"), F.regexp_count("host", F.lit(r"\.")), F.regexp_count("path", F.lit("/[^/]")),
+              share("_url", "[0-9]"), share("_url", "-"), entropy("_url"), F.regexp_count("_url", F.lit("[?&][^=&#]+=")),
+              F.coalesce("_share", F.lit(overall)))
+    return (text.join(F.broadcast(suffixes), "_suffix", "left")
+            .withColumn("_of", F.struct(*(v.alias(name) for v, name in zip(values, FEATURES)))).drop("_url", "_suffix", "_share"))
 
 
 def judged(urls: DataFrame, labelled: DataFrame, trees: int = 20, depth: int = 4) -> DataFrame:
     """``urls`` with ``blocked``, learned from ``labelled`` (``url``, ``host``, ``path``, ``label`` 0 or 1).
 
-    Without a labelled URL nothing is blocked. Both tables have ``host`` and ``path``.
+    Without a labelled URL nothing is blocked. Both tables have ``host`` and ``path``. Repeated
+    rows are judged alike and each kept, long URLs are read whole, and other columns stay as
+    they are, but for one named ``blocked``.
     """
+    urls = urls.drop("blocked")
     overall = labelled.agg(F.avg("label")).first()[0]
     if overall is None:
         return urls.withColumn("blocked", F.lit(False))
-    suffixes = (labelled.groupBy(F.substring_index("host", ".", -1).alias("_suffix"))
-                .agg(((F.sum("label") + PRIOR_WEIGHT * overall) / (F.count("label") + PRIOR_WEIGHT)).alias("suffix_blocked")))
-    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
+    # Bounded, so that each task has the table and no suffix gathers its URLs in one.
+    suffixes = (labelled.groupBy(suffix().alias("_suffix")).agg(F.sum("label").alias("_blocked"), F.count("label").alias("_n"))
+                .orderBy(F.desc("_n"), "_suffix").limit(MAX_SUFFIXES)
+                .select("_suffix", ((F.col("_blocked") + PRIOR_WEIGHT * overall) / (F.col("_n") + PRIOR_WEIGHT)).alias("_share")))
+    vector = VectorAssembler(inputCols=[f"_{name}" for name in FEATURES], outputCol="_features")
+    vectors = lambda rows: vector.transform(with_features(rows, suffixes, overall).withColumns(
+        {f"_{name}": F.col("_of")[name] for name in FEATURES}))
     trainer = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=trees,
-                            maxDepth=depth, seed=1)
-    model = trainer.fit(vector.transform(with_features(labelled, suffixes, overall)).select("_features", "label"))
-    scored = model.transform(vector.transform(with_features(urls, suffixes, overall)))
+                            maxDepth=depth, seed=1).setRawPredictionCol("_raw").setProbabilityCol("_odds")
+    scored = trainer.fit(vectors(labelled).select("_features", "label")).transform(vectors(urls))
     return scored.select(*urls.columns, (F.col("_blocked") == 1).alias("blocked"))
 
 

@@ -286,6 +286,29 @@ def test_url_parts_rules_and_verdicts(spark):
     assert got == {c[0]: c[1:] for c in cases}
 
 
+def test_url_features_equal_plain_counts(spark):
+    texts = ["https://a-b.example.com/x/y1?q=1&r=2#z", "http://c.net", "no scheme 12", "", None, "http://" + "é9/" * 20_000]
+    rows = urls.with_parts(spark.createDataFrame([(t,) for t in texts], "url string"))
+    known = spark.createDataFrame([("com", 0.25)], "_suffix string, _share double")
+    for r in urls.with_features(rows, known, 0.5).collect():
+        url = r.url or ""
+        counts = [url.count(c) / len(url) for c in set(url)]
+        assert tuple(r["_of"]) == pytest.approx((
+            len(url), len(r.host), r.host.count("."), len(re.findall("/[^/]", r.path)), len(re.findall("[0-9]", url)) / max(len(url), 1),
+            url.count("-") / max(len(url), 1), -sum(p * math.log2(p) for p in counts), len(re.findall("[?&][^=&#]+=", url)),
+            0.25 if r.host.endswith("com") else 0.5)), url[:50]
+
+
+def test_url_filter_keeps_columns_that_clash_with_its_own(spark):
+    names = [*urls.FEATURES, "probability", "prediction", "rawPrediction", "features"]
+    rows = [(f"http://h{i % 7}.org/{i % 2}", float(i % 2)) for i in range(40)]
+    table = urls.with_parts(spark.createDataFrame([*rows, rows[0]], "url string, label double")).withColumns({c: F.lit(c) for c in names})
+    found = urls.judged(table.withColumn("blocked", F.lit("x")), table, trees=2).collect()
+    assert len(found) == 41 and all(r[c] == c for r in found for c in names) and {r.blocked for r in found} <= {True, False}
+    nothing = table.where("false")
+    assert urls.judged(nothing, table, trees=2).count() == 0 and not any(r.blocked for r in urls.judged(table, nothing).collect())
+
+
 def test_trees_learn_labelled_urls(spark):
     rng = random.Random(5)
     rows = [(f"http://{'x' * rng.randint(3, 9)}.org/{'9' * 12 if bad else 'page'}{i}", float(bad)) for i in range(300) for bad in [i % 2]]
