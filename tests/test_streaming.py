@@ -118,3 +118,14 @@ def test_sensor_stream_emits_the_closed_batch_windows(spark, sf001):
     g, b = key(got.collect()), key(batch.collect())
     assert [r[:4] for r in g] == [r[:4] for r in b]
     assert [r[4] for r in g] == pytest.approx([r[4] for r in b], rel=1e-12, nan_ok=True)
+
+
+def test_state_has_one_partition_per_core(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.range(10).write.parquet(source)
+    counts = replay.table_stream(spark, source, spark.range(1).schema).groupBy("id").count()
+    before = spark.conf.get(sinks.SHUFFLE_PARTITIONS)
+    sinks.run_to_end(sinks.unsaved_sink(counts, str(tmp_path / "checkpoint")))
+    state = spark.read.format("state-metadata").load(str(tmp_path / "checkpoint")).first()
+    assert state.numPartitions == spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(sinks.SHUFFLE_PARTITIONS) == before
