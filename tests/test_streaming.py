@@ -129,3 +129,12 @@ def test_state_has_one_partition_per_core(spark, tmp_path):
     state = spark.read.format("state-metadata").load(str(tmp_path / "checkpoint")).first()
     assert state.numPartitions == spark.sparkContext.defaultParallelism < int(before)
     assert spark.conf.get(sinks.SHUFFLE_PARTITIONS) == before
+
+
+def test_staged_files_are_full(spark, tmp_path):
+    rows = spark.range(10_000).withColumn("t", F.hash("id"))
+    paths = replay.stage_in_order(rows, str(tmp_path / "staged"), "t", 100)
+    counts = [spark.read.parquet(p).agg(F.count("t"), F.min("t"), F.max("t")).first() for p in paths[:12]]
+    assert len(paths) <= 110 and all(c[0] <= 100 for c in counts)
+    assert all(a[2] <= b[1] for a, b in zip(counts, counts[1:]))
+    assert spark.read.parquet(*paths).count() == 10_000
