@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.once import evaluate_once
 from ..sources.tables import read_table
 from .rows import row_key, without
 
@@ -52,6 +53,18 @@ def repeats_last() -> Column:
         place("words", "at", i) == place("item", "item_at", i) for i in range(SPAN))), F.lit(False))
 
 
+def beside_item(hits: DataFrame, keys: list[str]) -> DataFrame:
+    """``hits`` with only those of the text's words that lie beside the item's, in ``own``, and
+    ``shift``, the place in ``own`` of the item's first word.
+
+    Spark holds all hits of a text at once, so none of them may carry the whole text.
+    """
+    shift = F.col("at") - F.col("item_at")
+    before = F.least(shift, F.lit(0))
+    own = F.slice("words", shift - before + 1, F.size("item") + before)
+    return evaluate_once(hits.select(*keys, "item_id", "item", own.alias("own"), before.alias("shift")))
+
+
 def agreement(own: str, other: str, shift: Column) -> tuple[Column, Column]:
     """The largest share of equal words in a window of the aligned texts: a window
     has ``WINDOW`` words, or all of ``other`` if that is shorter."""
@@ -82,9 +95,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, keys: list[str]) -> DataFrame:
         seeds = (seeded(own.where(~short), SEEDS).unionByName(seeded(own.where(short), SHORT_SEEDS))
                  .select("name", "hash", F.col("at").alias("item_at")))
         hits = (seeded(texts, used).join(F.broadcast(seeds), "hash").join(F.broadcast(named), "name")
-                .withColumn("shift", F.col("at") - F.col("item_at")).where(~repeats_last()))
-        equal, share = agreement("words", "item", F.col("shift"))
-        good = hits.withColumn("_equal", equal).withColumn("agreement", share).where(F.col("agreement") >= SIMILARITY)
+                .where(~repeats_last()))
+        equal, share = agreement("own", "item", F.col("shift"))
+        good = beside_item(hits, keys).withColumn("_equal", equal).withColumn("agreement", share).where(F.col("agreement") >= SIMILARITY)
         good = good.select(*keys, "item_id", "agreement")
         found = good if found is None else found.unionByName(good)
     return found.groupBy(*keys, "item_id").agg(F.max("agreement").alias("agreement"))

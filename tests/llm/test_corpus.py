@@ -161,6 +161,15 @@ def test_decontamination_finds_changed_passages(spark):
     assert clean.count() == len(ODD) + 1 and clean.columns == docs.columns
 
 
+def test_decontamination_of_a_long_text_with_thousands_of_hits(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    docs = documents(spark, [(1, " ".join(f"{item} x{i}" for i in range(4000))), (2, prose(1)),
+                             (3, item.split(" ", 2)[2] + " and more"), (4, "so " + item.rsplit(" ", 2)[0])])
+    bench = spark.createDataFrame([("a", item)], "item_id string, text string")
+    found = {r.doc_id: r.agreement for r in decontamination.leaks(docs, bench, ["doc_id"]).collect()}
+    assert found == {1: 1.0, 3: 12 / 14, 4: 12 / 14}
+
+
 def test_decontamination_finds_short_items_with_any_permitted_change(spark):
     items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(5, 15)}
     changed = lambda n, places: " ".join(["before", *("changed" if i in places else w for i, w in enumerate(items[n])), "behind"])
