@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens import schemas
@@ -138,3 +139,27 @@ def test_staged_files_are_full(spark, tmp_path):
     assert len(paths) <= 110 and all(c[0] <= 100 for c in counts)
     assert all(a[2] <= b[1] for a, b in zip(counts, counts[1:]))
     assert spark.read.parquet(*paths).count() == 10_000
+
+
+def test_keyed_job_sets_rejects_aside_while_it_computes_windows(spark, sf001, tmp_path, monkeypatch):
+    running, wait = [], sinks.await_progress
+
+    def counted(query, *args, **kwargs):
+        running.append(len(spark.streams.active))
+        return wait(query, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "await_progress", counted)
+    work = str(tmp_path)
+    out = streams.run_keyed_window_job(spark, streams.sales_stream(spark, sf001, work), work, console=False)
+    assert max(running) == 2
+    assert spark.read.parquet(out["rejects"]).count() == sales.quarantine_malformed_sales(spark, sf001).count() > 0
+    assert spark.read.parquet(out["rows"]).count() == spark.read.text(out["lines"]).count() > 0
+
+
+def test_queries_run_together_stop_if_one_fails(spark, sf001, tmp_path):
+    stream = streams.sales_stream(spark, sf001, str(tmp_path), rows_per_batch=2000)
+    broken = stream.select(F.raise_error(F.lit("made up for this test")).cast("string").alias("value"))
+    with pytest.raises(Exception, match="made up for this test"):
+        sinks.run_together(*(sinks.file_sink(df, "parquet", f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint")
+                             for name, df in (("broken", broken), ("whole", stream))))
+    assert not spark.streams.active
