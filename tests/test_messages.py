@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,13 @@ def test_extreme_event_times_do_not_fail_window_jobs(spark):
     # The latency sum exceeds BIGINT; it is kept exactly as a decimal.
     assert row.records == 5 and row.avg_latency_ms == 3 * 4_000_001_762_246_800_000 / 5
     assert row.p99_ms == 4_000_001_762_246_800_000
+
+
+def test_lenient_parser_is_compiled_and_parses_once(spark, sf001, capsys):
+    table = spark.read.schema(schemas.MESSAGE).parquet(f"{sf001}/sale_messages.parquet")
+    parsed = msg.parse_lenient(table, keep=("read_at",))
+    parsed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets larger methods for ever
+    parsed.explain()
+    assert capsys.readouterr().out.count("concat([, ") == 1
