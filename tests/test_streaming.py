@@ -132,6 +132,16 @@ def test_state_has_one_partition_per_core(spark, tmp_path):
     assert spark.conf.get(sinks.SHUFFLE_PARTITIONS) == before
 
 
+def test_local_checkpoints_start_no_process_per_file(spark, sf001, tmp_path):
+    stream = replay.table_stream(spark, f"{sf001}/sale_messages.parquet", schemas.MESSAGE)
+    writer = sinks.unsaved_sink(stream, str(tmp_path), "append")
+    writer.start = lambda: spark.conf.get(sinks.FILE_MANAGER, None)
+    assert sinks.start(writer) == sinks.LOCAL_FILE_MANAGER
+    assert spark.conf.get(sinks.FILE_MANAGER, None) is None
+    with sinks.setting(spark, sinks.FILE_MANAGER, "of.the.Session"):
+        assert sinks.start(writer) == "of.the.Session"
+
+
 def test_staged_files_are_full(spark, tmp_path):
     rows = spark.range(10_000).withColumn("t", F.hash("id"))
     paths = replay.stage_in_order(rows, str(tmp_path / "staged"), "t", 100)
