@@ -10,6 +10,7 @@ from streamlens.plans import sales, streams
 from streamlens.session import fresh_dir
 from streamlens.streaming import replay, sinks
 from streamlens.streaming import windows as swin
+from streamlens.streaming.keyed_state import rocksdb_state
 
 UTC = datetime.timezone.utc
 COLS = streams.WINDOW_COLUMNS
@@ -142,6 +143,15 @@ def test_local_checkpoints_start_no_process_per_file(spark, sf001, tmp_path):
         assert sinks.start(writer) == "of.the.Session"
 
 
+def test_state_in_rocksdb_commits_changes_only(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.range(10).write.parquet(source)
+    distinct = replay.table_stream(spark, source, spark.range(1).schema).dropDuplicates(["id"])
+    with rocksdb_state(spark):
+        sinks.run_to_end(sinks.unsaved_sink(distinct, str(tmp_path / "checkpoint"), "append"))
+    assert list((tmp_path / "checkpoint/state/0").glob("*/*.changelog"))
+
+
 def test_staged_files_are_full(spark, tmp_path):
     rows = spark.range(10_000).withColumn("t", F.hash("id"))
     paths = replay.stage_in_order(rows, str(tmp_path / "staged"), "t", 100)
