@@ -136,6 +136,7 @@ def test_state_has_one_partition_per_core(spark, tmp_path):
 def test_local_checkpoints_start_no_process_per_file(spark, sf001, tmp_path):
     stream = replay.table_stream(spark, f"{sf001}/sale_messages.parquet", schemas.MESSAGE)
     writer = sinks.unsaved_sink(stream, str(tmp_path), "append")
+    # This manager starts none to rename a file, though still one to create it.
     writer.start = lambda: spark.conf.get(sinks.FILE_MANAGER, None)
     assert sinks.start(writer) == sinks.LOCAL_FILE_MANAGER
     assert spark.conf.get(sinks.FILE_MANAGER, None) is None
