@@ -144,6 +144,16 @@ def test_local_checkpoints_start_no_process_per_file(spark, sf001, tmp_path):
         assert sinks.start(writer) == "of.the.Session"
 
 
+def test_local_checkpoints_hold_one_checksum_per_file(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.range(10).write.parquet(source)
+    counts = replay.table_stream(spark, source, spark.range(1).schema).groupBy("id").count()
+    sinks.run_to_end(sinks.unsaved_sink(counts, str(tmp_path / "checkpoint")))
+    files = {p.name for p in (tmp_path / "checkpoint/state/0/0").iterdir()}
+    assert {"1.delta", ".1.delta.crc"} <= files and not any(name.endswith(".crc.crc") for name in files)
+    assert spark.conf.get(sinks.FILE_CHECKSUMS, None) is None
+
+
 def test_state_in_rocksdb_commits_changes_only(spark, tmp_path):
     source = str(tmp_path / "in")
     spark.range(10).write.parquet(source)
