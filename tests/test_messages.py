@@ -196,3 +196,8 @@ def test_lenient_parser_is_compiled_and_parses_once(spark, sf001, capsys):
     assert sizes and max(sizes) < 8000  # the JVM interprets larger methods for ever
     parsed.explain()
     assert capsys.readouterr().out.count("concat([, ") == 1
+
+
+def test_lenient_fields_are_read_without_copying_the_object(spark):
+    plan = msg.lenient_with_errors(messages(spark, ['{"amount":1}']))._jdf.queryExecution().analyzed().toString()
+    assert "$[0].amount" in plan and "$[0]," not in plan
